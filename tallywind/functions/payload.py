@@ -19,7 +19,7 @@ jobs (typed ``Date``, ``Number``, ``Vote`` with exactly one reject reason).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields a vote record must carry, and the metadata keys the table load ignores.
@@ -66,14 +66,19 @@ def trim_outer_space(text: Column | str) -> Column:
 
 
 def parse_payload(value: Column | str) -> Column:
-    """Parse a payload into ``struct<status, obj>``.
+    """Parse a payload into ``struct<status, obj>`` as a single expression.
 
     ``status`` is ``invalid_utf8``, ``not_object``, ``repeated_key`` or ``ok``; ``obj`` is
-    the object as ``map<string, variant>`` when the status is ``ok``.
+    the object as ``map<string, variant>`` when the status is ``ok``. DataFrame jobs
+    use :func:`with_parsed_payload`, which computes the same in stages.
     """
     text = decode_utf8(value)
     body = trim_outer_space(text)
     keys = F.json_object_keys(body)
+    return _status_and_object(text, body, keys)
+
+
+def _status_and_object(text: Column, body: Column, keys: Column) -> Column:
     shaped = body.startswith("{") & body.endswith("}")
     unique = F.size(F.array_distinct(keys)) == F.size(keys)
     obj = F.when(keys.isNotNull() & shaped & unique, F.from_json(body, "map<string,variant>"))
@@ -85,6 +90,22 @@ def parse_payload(value: Column | str) -> Column:
     return F.struct(status.alias("status"), obj.alias("obj"))
 
 
+def with_parsed_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``status`` and ``obj`` to ``df``, parsing each payload exactly once.
+
+    Each intermediate (decoded text, trimmed body, key list) is its own projection,
+    so the optimizer keeps one evaluation per row instead of inlining the expression
+    at every place that reads it.
+    """
+    cols = df.columns
+    staged = (df.withColumn("_text", decode_utf8(value_col))
+              .withColumn("_body", trim_outer_space("_text"))
+              .withColumn("_keys", F.json_object_keys("_body")))
+    parsed = staged.withColumn("_p", _status_and_object(F.col("_text"), F.col("_body"),
+                                                        F.col("_keys")))
+    return parsed.select(*cols, F.col("_p.status").alias("status"), F.col("_p.obj").alias("obj"))
+
+
 def variant_text(v: Column) -> Column:
     """A JSON value as text: strings as sent, numbers and nested values as JSON, null as NULL."""
     return F.when(F.schema_of_variant(v) == "VOID", F.lit(None).cast("string")).otherwise(
@@ -161,3 +182,47 @@ def archive_extra(obj: Column | str) -> Column:
     """Payload keys other than the declared ones, as text values."""
     declared = F.array(*[F.lit(k) for k in DECLARED_FIELDS])
     return F.map_filter(text_fields(obj), lambda k, _v: ~F.array_contains(declared, k))
+
+
+def with_conformed(df: DataFrame) -> DataFrame:
+    """Add ``reason`` and the typed ``Date``, ``Number``, ``Vote`` to a frame carrying
+    ``status`` and ``obj`` (see :func:`with_parsed_payload`).
+
+    The JSON type and value of each required field are extracted once into their own
+    columns; the typed values and the reason are derived from those.
+    """
+    cols = df.columns
+    obj = F.col("obj")
+    staged = df.select(*cols, *[F.element_at(obj, F.lit(k)).alias(f"_v_{k}") for k in REQUIRED_FIELDS])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"_v_{k}")).alias(f"_t_{k}")
+                                  for k in REQUIRED_FIELDS])
+    date_txt = F.col("_v_Date").cast("string")
+    num_txt = F.col("_v_Number").cast("string")
+    typed = staged.select(
+        "*",
+        F.when((F.col("_t_Date") == "STRING") & date_txt.rlike(DATE_TEXT_PATTERN),
+               F.regexp_replace(date_txt, "T", " ").try_cast("timestamp_ntz")).alias("_Date"),
+        F.when(F.col("_t_Number").isin(*INTEGER_VARIANT_TYPES),
+               F.try_variant_get(F.col("_v_Number"), "$", "bigint"))
+        .when((F.col("_t_Number") == "STRING") & num_txt.rlike(INTEGER_TEXT_PATTERN),
+              num_txt.try_cast("bigint")).alias("_Number"),
+        F.when(F.col("_t_Vote") == "STRING", F.col("_v_Vote").cast("string")).alias("_Vote"))
+    present = F.lit(True)
+    non_null = F.lit(True)
+    for key in REQUIRED_FIELDS:
+        present = present & F.map_contains_key(obj, F.lit(key))
+        non_null = non_null & (F.col(f"_t_{key}") != "VOID")
+    declared = F.array(*[F.lit(k) for k in DECLARED_FIELDS])
+    undeclared = F.size(F.filter(F.map_keys(obj), lambda k: ~F.array_contains(declared, k))) > 0
+    reason = (F.when(F.col("status") != "ok", F.col("status"))
+              .when(~present, F.lit("missing_field"))
+              .when(~non_null, F.lit("null_field"))
+              .when(F.col("_Date").isNull() | F.col("_Number").isNull() | F.col("_Vote").isNull(),
+                    F.lit("bad_type"))
+              .when(undeclared, F.lit("undeclared_field")))
+    with_reason = typed.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return with_reason.select(*cols, "reason",
+                              F.when(ok, F.col("_Date")).alias("Date"),
+                              F.when(ok, F.col("_Number")).alias("Number"),
+                              F.when(ok, F.col("_Vote")).alias("Vote"))
