@@ -24,16 +24,17 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 
 
 def first_arrivals_with_lateness(rows: DataFrame, size_seconds: int, delay_seconds: float = 0.0,
-                                 columns: Sequence[str] = ("value",), initial=None) -> DataFrame:
+                                 columns: Sequence[str] = ("value",),
+                                 initial_us: int | None = None) -> DataFrame:
     """One row per message: its first arrival with window bounds, watermark and late flag.
 
     Output columns: ``message_id, event_time, received_at, *columns, window_start,
-    window_end, prior_max, watermark, late``. ``initial`` seeds the running maximum
-    (the greatest event time seen before these rows, for streams).
+    window_end, prior_max, watermark, late``. ``initial_us`` seeds the running maximum
+    with the greatest event time (epoch microseconds) seen before these rows, for streams.
     """
     extra = [c for c in columns if c not in ("message_id", "event_time", "received_at")]
     base = rows.select("message_id", "event_time", "received_at", *extra)
-    with_prior = prior_max(base, ARRIVAL_ORDER, "event_time", "prior_max", initial=initial)
+    with_prior = prior_max(base, ARRIVAL_ORDER, "event_time", "prior_max", initial_us=initial_us)
     firsts = first_arrival(with_prior, "message_id",
                            ["event_time", "received_at", *extra, "prior_max"],
                            order=("received_at",))

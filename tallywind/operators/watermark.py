@@ -7,35 +7,32 @@ and ``D`` is the allowed delay. Deciding this needs, for every row, the running
 maximum of event time over the arrival order - a prefix maximum.
 
 A window function ordered over the whole input would put every row in one task.
-Instead the prefix is computed in parallel, in two passes over a range partitioning
-of the arrival order:
-
-1. ``repartitionByRange`` splits the input into ordered, balanced slices (a burst of
-   arrivals at one instant is split by the secondary key); each slice reports its
-   maximum, and the exclusive prefix over those few slice maxima is a tiny table;
-2. each slice is sorted locally and scanned once, vectorised, for its own running
-   maximum; the slice's prefix from step 1 is then merged in.
-
-The slice table has one row per shuffle partition, a bound fixed by configuration,
-so broadcasting it is safe.
+Instead the prefix is computed in parallel over ordered slices of the arrival order:
+
+1. quantiles of the first order column cut the input into ``n`` slices of about equal
+   size; the ``n - 1`` cut points are the only values brought to the driver, and each
+   row's slice is a pure function of the row, so every branch of the plan agrees on it;
+2. each slice reports its maximum; the exclusive prefix over those ``n`` slice maxima is
+   a table of ``n`` rows, broadcast back (its size is fixed by ``n``);
+3. within each slice a window ordered by arrival gives the running maximum over the
+   rows before each row; the slice's prefix is then merged in.
+
+``n`` defaults to ``spark.sql.shuffle.partitions``, the cluster's sizing of shuffle
+partitions, so each slice is one shuffle partition's worth of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywind.functions import timefmt
 
-_PART = "_slice"
+_SLICE = "_slice"
 _EV = "_ev_us"
-_LOCAL = "_local_prior_us"
-_NULL = np.iinfo(np.int64).min
 
 
 def _ordinal(df: DataFrame, col: str) -> F.Column:
@@ -45,80 +42,56 @@ def _ordinal(df: DataFrame, col: str) -> F.Column:
     return F.col(col).cast("long")
 
 
-def _scan(order_names: list[str]):
-    """Per-slice scan: exclusive running max of ``_ev_us`` over rows sorted by the keys.
-
-    Rows with equal keys arrived together, so none of them counts as earlier than
-    another; the carry crosses Arrow batch boundaries within the slice.
-    """
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        running = _NULL          # max over every row seen so far in this slice
-        group_prior = _NULL      # prior max of the key group that ended the last batch
-        last_key = None
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                yield pdf.assign(**{_LOCAL: pd.Series([], dtype="Int64")})
-                continue
-            keys = pdf[order_names].to_numpy(dtype=np.int64)
-            ev = pdf[_EV].to_numpy(dtype=np.int64)
-            new_group = np.ones(n, dtype=bool)
-            if n > 1:
-                new_group[1:] = (keys[1:] != keys[:-1]).any(axis=1)
-            if last_key is not None and (keys[0] == last_key).all():
-                new_group[0] = False
-            incl = np.maximum.accumulate(np.maximum(ev, running))
-            starts = np.flatnonzero(new_group)
-            if len(starts):
-                prior_at_start = np.where(starts == 0, running, incl[np.maximum(starts - 1, 0)])
-                gid = np.cumsum(new_group) - 1
-                prior = np.where(gid >= 0, prior_at_start[np.maximum(gid, 0)], group_prior)
-            else:
-                prior = np.full(n, group_prior, dtype=np.int64)
-            last_key = keys[-1].copy()
-            group_prior = int(prior[-1])
-            running = int(incl[-1])
-            out = pd.Series(prior, dtype="Int64").mask(prior == _NULL)
-            yield pdf.assign(**{_LOCAL: out})
-
-    return scan
+def slice_of(key: F.Column, cuts: Sequence[float]) -> F.Column:
+    """Index of the slice holding ``key``: the number of cut points at or below it."""
+    expr = F.lit(0)
+    for i, cut in enumerate(sorted(set(cuts))):
+        expr = F.when(key >= F.lit(cut), F.lit(i + 1)).otherwise(expr)
+    return expr
 
 
 def prior_max(df: DataFrame, order: Sequence[str], event_col: str = "event_time",
-              out_col: str = "prior_max", initial=None, slices: int | None = None) -> DataFrame:
-    """Add ``out_col``: the greatest ``event_col`` among rows strictly earlier in ``order``.
-
-    ``order`` columns are timestamps or integers; ``initial`` is an optional instant
-    (a Python datetime) that every row sees as already arrived, used to carry the
-    maximum across micro-batches of a stream. Rows with no earlier row get NULL.
+              out_col: str = "prior_max", initial_us: int | None = None,
+              slices: int | None = None) -> DataFrame:
+    """Add ``out_col``: the greatest ``event_col`` among rows earlier in ``order``.
+
+    ``order`` columns are timestamps or integers. Rows with equal order keys are
+    copies of one delivery and may count one another as earlier; that never changes
+    whether a message is late, because a copy carries the message's own event time.
+    ``initial_us`` is an optional event time (epoch microseconds) every row treats as
+    already arrived - the maximum carried across micro-batches of a stream. Rows with
+    no earlier row get NULL.
     """
     spark = df.sparkSession
     if slices is None:
         slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(1, int(slices))
     order = list(order)
     names = [f"_o{i}" for i in range(len(order))]
     base_cols = df.columns
     keyed = df.select(*base_cols, *[_ordinal(df, c).alias(n) for c, n in zip(order, names)],
                       F.unix_micros(F.col(event_col).cast("timestamp")).alias(_EV))
-    ranged = keyed.repartitionByRange(max(1, int(slices)), *names).withColumn(
-        _PART, F.spark_partition_id())
-
-    slice_max = ranged.groupBy(_PART).agg(F.max(_EV).alias("_slice_max"))
+    if slices > 1:
+        probs = [i / slices for i in range(1, slices)]
+        cuts = [c for c in keyed.approxQuantile(names[0], probs, 1.0 / (4 * slices)) if c is not None]
+    else:
+        cuts = []
+    sliced = keyed.withColumn(_SLICE, slice_of(F.col(names[0]), cuts))
+
+    slice_max = sliced.groupBy(_SLICE).agg(F.max(_EV).alias("_slice_max"))
     prefix = slice_max.select(
-        _PART,
+        _SLICE,
         F.max("_slice_max").over(
-            Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+            Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
 
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), True)])
-    local = ranged.sortWithinPartitions(*names).mapInPandas(_scan(names), out_schema)
+    within = Window.partitionBy(_SLICE).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.repartitionByRange(slices, _SLICE).withColumn("_local", F.max(_EV).over(within))
 
-    joined = local.join(F.broadcast(prefix), _PART, "left")
-    candidates = [F.col(_LOCAL), F.col("_before")]
-    if initial is not None:
-        candidates.append(F.unix_micros(F.lit(initial).cast("timestamp")))
-    m = F.greatest(*candidates)
-    return joined.select(*base_cols, F.timestamp_micros(m).alias(out_col))
+    joined = local.join(F.broadcast(prefix), _SLICE, "left")
+    candidates = [F.col("_local"), F.col("_before")]
+    if initial_us is not None:
+        candidates.append(F.lit(int(initial_us)))
+    return joined.select(*base_cols, F.timestamp_micros(F.greatest(*candidates)).alias(out_col))
 
 
 def mark_late(df: DataFrame, window_end_col: str, prior_col: str = "prior_max",

@@ -52,13 +52,28 @@ def read_topic(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed topic with a declared schema."""
+    """Streaming read of a landed topic folder with a declared schema.
+
+    A path naming one Parquet file streams that file alone: the stream watches its
+    folder with a file-name filter, so no copy is made.
+    """
     ensure_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
