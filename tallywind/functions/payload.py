@@ -178,10 +178,10 @@ def archivable(reason: Column | str) -> Column:
     return r.isNull() | r.isin("bad_type", "undeclared_field")
 
 
-def archive_extra(obj: Column | str) -> Column:
-    """Payload keys other than the declared ones, as text values."""
+def extra_fields(fields: Column | str) -> Column:
+    """Entries of a text-field map whose keys are not declared fields."""
     declared = F.array(*[F.lit(k) for k in DECLARED_FIELDS])
-    return F.map_filter(text_fields(obj), lambda k, _v: ~F.array_contains(declared, k))
+    return F.map_filter(_col(fields), lambda k, _v: ~F.array_contains(declared, k))
 
 
 def with_conformed(df: DataFrame) -> DataFrame:

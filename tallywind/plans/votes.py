@@ -89,18 +89,33 @@ def parse_votes(df: DataFrame, value_col: str = "value") -> DataFrame:
     return payload.with_conformed(payload.with_parsed_payload(df, value_col))
 
 
-def parsed_votes(messages: DataFrame) -> DataFrame:
-    """First arrival of every message, parsed and validated."""
-    return parse_votes(first_votes(messages))
+def parsed_votes(messages: DataFrame,
+                 columns: Sequence[str] = ("event_time", "producer", "value", "status", "reason",
+                                           "Date", "Number", "Vote")) -> DataFrame:
+    """First arrival of every message with its parse status, reject reason and typed fields.
+
+    Payloads are parsed before the first-arrival aggregation: the shuffle then carries a
+    few typed columns rather than payload bytes, and filters on the reason stay above
+    the aggregation instead of being pushed into (and repeating) the parse.
+    Besides the parse outputs, ``columns`` may name ``fields`` (every key as text),
+    ``any_date`` and ``any_number`` (the typed Date and Number whatever the reason).
+    """
+    p = parse_votes(messages)
+    extra = {
+        "fields": F.when(F.col("status") == "ok", payload.text_fields("obj")),
+        "any_date": payload.typed_date("obj"),
+        "any_number": payload.typed_number("obj"),
+    }
+    wanted = [c for c in columns if c in extra]
+    p = p.select(*p.columns, *[extra[c].alias(c) for c in wanted]).drop("obj")
+    return first_deliveries(p, [c for c in columns if c != "received_at"])
 
 
 # ---------------------------------------------------------------- parsing and validation
 
 def parse_record(messages: DataFrame) -> DataFrame:
     """Per message: parse status and, when it is ``ok``, every key's value as text."""
-    p = parsed_votes(messages)
-    return p.select("message_id", "status",
-                    F.when(F.col("status") == "ok", payload.text_fields("obj")).alias("fields"))
+    return parsed_votes(messages, ["status", "fields"]).select("message_id", "status", "fields")
 
 
 def parse_record_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +124,8 @@ def parse_record_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_schema(messages: DataFrame) -> DataFrame:
     """Per message: typed ``Date``, ``Number``, ``Vote`` or the first reject reason."""
-    return parsed_votes(messages).select("message_id", "Date", "Number", "Vote", "reason")
+    return parsed_votes(messages, ["Date", "Number", "Vote", "reason"]).select(
+        "message_id", "Date", "Number", "Vote", "reason")
 
 
 def conform_schema_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +134,9 @@ def conform_schema_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 def rejected_votes(messages: DataFrame) -> DataFrame:
     """Quarantine rows: every rejected message with its payload and reason."""
-    p = parsed_votes(messages).where(F.col("reason").isNotNull())
-    return p.select("message_id", "event_time", "producer", "value", "reason")
+    p = parsed_votes(messages, ["event_time", "producer", "value", "reason"])
+    return p.where(F.col("reason").isNotNull()).select(
+        "message_id", "event_time", "producer", "value", "reason")
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
@@ -144,7 +161,8 @@ def vote_rejects_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted_votes(messages: DataFrame) -> DataFrame:
     """First arrivals that pass every check of the vote table."""
-    return parsed_votes(messages).where(F.col("reason").isNull())
+    cols = ["event_time", "producer", "reason", "Date", "Number", "Vote"]
+    return parsed_votes(messages, cols).where(F.col("reason").isNull())
 
 
 def vote_rows(accepted: DataFrame, window_seconds: int) -> DataFrame:
@@ -191,7 +209,8 @@ def tumbling_window_minutes_from_tables(spark: SparkSession, tables_dir: str,
 
 def archived_votes(messages: DataFrame) -> DataFrame:
     """First arrivals the archives keep: parsed objects with non-null required fields."""
-    return parsed_votes(messages).where(payload.archivable("reason"))
+    cols = ["event_time", "producer", "reason", "fields"]
+    return parsed_votes(messages, cols).where(payload.archivable("reason"))
 
 
 def window_collect(messages: DataFrame,
@@ -330,9 +349,9 @@ def vote_number_gaps(messages: DataFrame) -> DataFrame:
     by both columns, so a producer sending a third of all messages still spreads over
     every task; only the gap edges themselves are ranked per producer.
     """
-    p = parse_votes(first_votes(messages, ["producer", "value"]))
+    p = parsed_votes(messages, ["producer", "status", "any_number"])
     nums = p.where(F.col("status") == "ok").select(
-        "producer", payload.typed_number("obj").alias("n")).where(F.col("n").isNotNull()).distinct()
+        "producer", F.col("any_number").alias("n")).where(F.col("n").isNotNull()).distinct()
     nxt = nums.select("producer", (F.col("n") - 1).alias("n"))
     prv = nums.select("producer", (F.col("n") + 1).alias("n"))
     bounds = nums.groupBy("producer").agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
@@ -363,9 +382,9 @@ def producer_clock_offset(messages: DataFrame, bracket: float = 0.001,
     exact counts below the bracket fix its rank, and only the values inside the narrow
     bracket are ranked.
     """
-    p = parse_votes(first_votes(messages, ["event_time", "producer", "value"]))
-    dated = p.where((F.col("status") == "ok")).select(
-        "producer", "event_time", payload.typed_date("obj").alias("d")).where(F.col("d").isNotNull())
+    p = parsed_votes(messages, ["event_time", "producer", "status", "any_date"])
+    dated = p.where(F.col("status") == "ok").select(
+        "producer", "event_time", F.col("any_date").alias("d")).where(F.col("d").isNotNull())
     offs = dated.select("producer", (
         (F.unix_micros(F.col("d").cast("timestamp")) - F.unix_micros("event_time"))
         .cast("double") / 1e6).alias("offset"))

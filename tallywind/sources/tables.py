@@ -17,9 +17,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A file stored as one Parquet row group is read by a single task, which then also
+    does all per-row work (tokenizing, JSON parsing). Such inputs are small by
+    construction, so a round-robin repartition costs little and puts every core to
+    work. Large inputs already split into many partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, spread: bool = True) -> DataFrame:
     """Read one table, keeping only ``columns`` when given."""
     ensure_utc(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread_small(df) if spread else df

@@ -75,18 +75,21 @@ def windowed_wordcount_to_table(spark: SparkSession, topic_path: str, output_tab
     """Word frequency of title messages per 120-second window, appended as windows close.
 
     The table (word, count, window_start, window_end; every field required) is created
-    if absent and partitioned by window start; each window's rows are written once,
-    by the micro-batch whose watermark passes the window end. Late messages are
-    dropped and counted (``late_count()`` of the returned job).
+    if absent; each window's rows are written once, by the micro-batch whose watermark
+    passes the window end. The table is partitioned by ``emit_batch``, the micro-batch
+    (or final drain) that closed the windows, so a retried batch replaces exactly what
+    it wrote. Late messages are dropped and counted (``late_count()`` of the returned job).
     """
     table_sink.create_table_if_absent(
-        spark, output_table, "word STRING, count BIGINT, window_end TIMESTAMP, window_start TIMESTAMP",
-        location=location, partitioned_by=["window_start"])
+        spark, output_table,
+        "word STRING, count BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, emit_batch STRING",
+        location=location, partitioned_by=["emit_batch"])
 
-    def emit(closing: DataFrame, _tag: str) -> None:
+    def emit(closing: DataFrame, tag: str) -> None:
         rows = table_sink.require_fields(_title_word_counts(closing),
                                          ["word", "count", "window_start", "window_end"], output_table)
-        _dynamic_overwrite_into(rows, output_table)
+        _dynamic_overwrite_into(rows.withColumn("emit_batch", F.lit(tag)).coalesce(
+            _emit_files(spark)), output_table)
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", WORD_WINDOW_SECONDS, delay_seconds,
                          ["value"], emit)
@@ -129,18 +132,28 @@ def read_word_archive(spark: SparkSession, output_path: str) -> DataFrame:
         "word", "count", "window_start", "window_end", "window_key")
 
 
+def _emit_files(spark: SparkSession) -> int:
+    """Files per emitted batch: one per core, so emission stays parallel but small."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def _append_batch(df: DataFrame, path: str, tag: str) -> None:
+    """Write one emission under ``emit_batch=<tag>``, replacing it if the batch is retried."""
+    overwrite_partitions(df.withColumn("emit_batch", F.lit(tag)).coalesce(
+        _emit_files(df.sparkSession)), path, ["emit_batch"], one_file_per_partition=False)
+
+
 def emit_on_window_close(spark: SparkSession, topic_path: str, output_path: str,
                          checkpoint: str, delay_seconds: float = 0.0,
                          size_seconds: int = WORD_WINDOW_SECONDS, available_now: bool = True,
                          drain: bool = False) -> ClosingWindows:
     """Messages per window (valid or not), each window written once after it closes."""
 
-    def emit(closing: DataFrame, _tag: str) -> None:
+    def emit(closing: DataFrame, tag: str) -> None:
         msgs = first_per_message(closing)
         counts = msgs.groupBy("window_start", "window_end").agg(
             F.count(F.lit(1)).alias("messages"))
-        overwrite_partitions(counts.withColumn("window_key", timefmt.window_key("window_start")),
-                             output_path, ["window_key"])
+        _append_batch(counts, output_path, tag)
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", size_seconds, delay_seconds, [], emit)
     stream = read_topic_stream(spark, topic_path, TITLE_TOPIC_SCHEMA)
@@ -155,7 +168,11 @@ def emit_on_window_close(spark: SparkSession, topic_path: str, output_path: str,
 # ====================================================================== windowed votes
 
 def _parsed_closing(closing: DataFrame) -> DataFrame:
-    return vote_plans.parse_votes(first_per_message(closing))
+    """Parse closing rows, then keep one row per message; parsing before the aggregation
+    keeps later filters on the reason from being pushed into the parse."""
+    p = vote_plans.parse_votes(closing)
+    p = p.withColumn("fields", F.when(F.col("status") == "ok", payload.text_fields("obj"))).drop("obj")
+    return first_per_message(p)
 
 
 def vote_tally_per_window(spark: SparkSession, topic_path: str, output_path: str,
@@ -165,12 +182,11 @@ def vote_tally_per_window(spark: SparkSession, topic_path: str, output_path: str
     """Accepted votes per (window, Vote), written once per window after it closes."""
     seconds = timefmt.window_seconds_from_minutes(window_size_minutes)
 
-    def emit(closing: DataFrame, _tag: str) -> None:
+    def emit(closing: DataFrame, tag: str) -> None:
         acc = _parsed_closing(closing).where(F.col("reason").isNull())
         counts = acc.groupBy("window_start", "window_end", "Vote").agg(
             F.count(F.lit(1)).alias("votes"))
-        overwrite_partitions(counts.withColumn("window_key", timefmt.window_key("window_start")),
-                             output_path, ["window_key"])
+        _append_batch(counts, output_path, tag)
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", seconds, delay_seconds, ["value"], emit)
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
@@ -186,7 +202,7 @@ def _archive_rows(closing: DataFrame) -> DataFrame:
     """Archived vote records: text values, publish time and window start as display text,
     other keys in ``extra``; rejected payloads are left to the quarantine."""
     p = _parsed_closing(closing).where(payload.archivable("reason"))
-    fields = payload.text_fields("obj")
+    fields = F.col("fields")
     return p.select(
         timefmt.window_key("window_start").alias("window_key"),
         "message_id",
@@ -195,7 +211,7 @@ def _archive_rows(closing: DataFrame) -> DataFrame:
         F.element_at(fields, F.lit("Vote")).alias("Vote"),
         timefmt.format_utc_timestamp("event_time").alias("DataflowTimestamp"),
         timefmt.format_utc_timestamp("window_start").alias("WindowStart"),
-        payload.archive_extra("obj").alias("extra"))
+        payload.extra_fields("fields").alias("extra"))
 
 
 def _quarantine(closing: DataFrame, path: str, tag: str) -> None:
@@ -305,6 +321,13 @@ def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
     return latest.select("message_id", "r.event_time", "r.received_at", "r.value", "r.deliveries")
 
 
+def _typed_votes(stream: DataFrame) -> DataFrame:
+    """Parsed and validated vote deliveries, reduced to the typed columns."""
+    p = vote_plans.parse_votes(stream)
+    return p.select("message_id", "event_time", "producer", "value", "reason", "Date", "Number",
+                    "Vote")
+
+
 def _first_arrivals_stream(stream: DataFrame, key: str) -> DataFrame:
     """First arrival per key across the whole stream, kept in the state store."""
     return stream.dropDuplicates([key])
@@ -326,8 +349,7 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
     table_sink.create_table_if_absent(spark, output_table, table_sink.VOTE_TABLE_DDL,
                                       location=location)
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
-    firsts = _first_arrivals_stream(stream, "message_id")
-    parsed = vote_plans.parse_votes(firsts)
+    parsed = _first_arrivals_stream(_typed_votes(stream), "message_id")
     rows = table_sink.require_fields(
         vote_plans.vote_rows(parsed.where(F.col("reason").isNull()), seconds),
         vote_plans.VOTE_COLUMNS, output_table)
@@ -358,8 +380,7 @@ def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoin
     returns the latest one.
     """
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
-    acc = vote_plans.parse_votes(_first_arrivals_stream(stream, "message_id")).where(
-        F.col("reason").isNull())
+    acc = _first_arrivals_stream(_typed_votes(stream), "message_id").where(F.col("reason").isNull())
     totals = acc.groupBy("Vote").agg(F.count(F.lit(1)).alias("votes"),
                                      F.min("event_time").alias("first_event_time"),
                                      F.max("event_time").alias("last_event_time"))
