@@ -60,6 +60,18 @@ def encode_utf8(text: Column | str) -> Column:
     return F.encode(_col(text), "UTF-8")
 
 
+def encode_record(*cols: Column | str, names: list[str] | None = None) -> Column:
+    """Serialise columns as one flat JSON object with every value as text."""
+    cs = [_col(c) for c in cols]
+    names = names or [c if isinstance(c, str) else f"c{i}" for i, c in enumerate(cols)]
+    return F.to_json(F.struct(*[c.cast("string").alias(n) for c, n in zip(cs, names)]))
+
+
+def render_batch(records: Column | str) -> Column:
+    """A record or a batch (array of records) as one line of JSON text."""
+    return F.to_json(_col(records))
+
+
 def trim_outer_space(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(_col(text), _OUTER_SPACE, "")

@@ -1,0 +1,117 @@
+"""Extension points for user code: row functions, table functions, aggregates, sinks.
+
+Built-in column expressions are always the fast path; these helpers are for logic
+that has no expression. Row functions run vectorised over Arrow batches
+(``pandas_udf``), never one Python call per row.
+
+* :func:`map_udf` - one value in, one out;
+* :func:`map_tuple_udf` - several columns spread over a function's arguments;
+* :func:`flat_map` - zero or more outputs per input, with a declared element type;
+* :func:`window_aware_map` - a per-batch function that also sees each row's event time
+  and window bounds;
+* :func:`combine_per_key` - reduce each key's values with a Python function, as a
+  grouped-aggregate pandas UDF in batch; on streams, gather with ``collect_list`` and
+  reduce with a row function, since grouped pandas aggregates are not supported there;
+* :func:`composite` - a named, parameterised chain of DataFrame steps;
+* :func:`foreach_batch_sink` - user code with side effects per micro-batch, keyed by
+  the batch id so retries can be made idempotent.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallywind.functions import timefmt
+
+
+def map_udf(fn: Callable, return_type: T.DataType | str) -> Callable[..., Column]:
+    """Vectorised one-in-one-out function: ``fn`` maps a value to a value."""
+
+    @F.pandas_udf(return_type)
+    def apply(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: None if v is None else fn(v))
+
+    return apply
+
+
+def map_tuple_udf(fn: Callable, return_type: T.DataType | str) -> Callable[..., Column]:
+    """Vectorised function of several columns: ``fn(a, b, ...)`` per row."""
+
+    @F.pandas_udf(return_type)
+    def apply(*cols: pd.Series) -> pd.Series:
+        return pd.Series([fn(*vals) for vals in zip(*cols)])
+
+    return apply
+
+
+def flat_map(df: DataFrame, fn: Callable, input_col: str, output_col: str,
+             element_type: T.DataType | str = "string", keep: Sequence[str] = ()) -> DataFrame:
+    """Zero or more output rows per input row: ``fn(value)`` returns a list."""
+    array_type = f"array<{element_type}>" if isinstance(element_type, str) else T.ArrayType(element_type)
+    listing = map_udf(lambda v: list(fn(v)), array_type)
+    return df.select(*keep, F.explode(listing(F.col(input_col))).alias(output_col))
+
+
+def window_aware_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                     ts_col: str, size_seconds: int) -> DataFrame:
+    """Run ``fn`` over Arrow batches that carry ``window_start`` and ``window_end`` besides
+    the row's own columns (its event time included)."""
+    with_window = df.withColumn("window_start", timefmt.window_start(ts_col, size_seconds))
+    with_window = with_window.withColumn("window_end",
+                                         timefmt.window_end("window_start", size_seconds))
+
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+
+    return with_window.mapInPandas(run, schema)
+
+
+def combine_per_key(df: DataFrame, keys: Sequence[str], value_col: str, fn: Callable,
+                    return_type: T.DataType | str, out_col: str = "combined") -> DataFrame:
+    """Reduce the values of each key with ``fn(list_of_values)`` (batch input).
+
+    Prefer a built-in aggregate where one exists: it combines partially in every task,
+    while a Python reducer sees each key's values in one place.
+    """
+
+    @F.pandas_udf(return_type)
+    def reduce(s: pd.Series) -> object:
+        return fn(list(s))
+
+    return df.groupBy(*keys).agg(reduce(F.col(value_col)).alias(out_col))
+
+
+def combine_per_key_stream(df: DataFrame, keys: Sequence[str], value_col: str, fn: Callable,
+                           return_type: T.DataType | str, out_col: str = "combined") -> DataFrame:
+    """The same for streams: gather with ``collect_list``, then reduce per row."""
+    gathered = df.groupBy(*keys).agg(F.collect_list(value_col).alias("_values"))
+    reducer = map_udf(lambda vals: fn(list(vals)), return_type)
+    return gathered.select(*keys, reducer(F.col("_values")).alias(out_col))
+
+
+def composite(*steps: Callable[..., DataFrame], **params) -> Callable[[DataFrame], DataFrame]:
+    """Chain ``steps`` into one transform; each step receives the frame and ``params``
+    it declares by name."""
+
+    def run(df: DataFrame) -> DataFrame:
+        for step in steps:
+            accepted = inspect.signature(step).parameters
+            df = df.transform(step, **{k: v for k, v in params.items() if k in accepted})
+        return df
+
+    return run
+
+
+def foreach_batch_sink(writer: DataStreamWriter, fn: Callable[[DataFrame, int], None]
+                       ) -> DataStreamWriter:
+    """Hand every micro-batch and its id to ``fn``; output written under the id can be
+    replaced on a retry, which makes the side effect idempotent."""
+    return writer.foreachBatch(fn)

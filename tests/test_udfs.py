@@ -1,0 +1,48 @@
+"""Extension helpers and record codecs."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from tallywind.functions import payload, udfs
+from tallywind.plans import votes
+
+UTC = dt.timezone.utc
+
+
+def test_row_table_and_aggregate_helpers(spark):
+    df = spark.createDataFrame([(1, "a b"), (1, "c"), (2, None)], "k int, s string")
+    up = udfs.map_udf(str.upper, "string")
+    assert [r[0] for r in df.select(up("s")).collect()] == ["A B", "C", None]
+    cat = udfs.map_tuple_udf(lambda k, s: f"{k}:{s}", "string")
+    assert [r[0] for r in df.select(cat("k", "s")).collect()] == ["1:a b", "1:c", "2:None"]
+    words = udfs.flat_map(df.where("s is not null"), str.split, "s", "w", keep=["k"])
+    assert sorted(tuple(r) for r in words.collect()) == [(1, "a"), (1, "b"), (1, "c")]
+    n = udfs.combine_per_key(df.where("s is not null"), ["k"], "s", lambda v: len(v), "long")
+    assert {r.k: r.combined for r in n.collect()} == {1: 2}
+
+
+def test_window_aware_map_sees_window(spark):
+    t = dt.datetime(2024, 1, 1, 0, 0, 45, tzinfo=UTC)
+    df = spark.createDataFrame([(t,)], "t timestamp")
+
+    def age(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"age": (pdf["t"] - pdf["window_start"]).dt.total_seconds()})
+
+    assert udfs.window_aware_map(df, age, "age double", "t", 30).first().age == 15.0
+
+
+def test_encoded_records_parse_back(spark):
+    rows = [("2025-03-03 09:15:02.417", 17, "Quorin"), ("2025-03-03 09:15:03.000", -2, "a b")]
+    df = spark.createDataFrame(rows, "Date string, Number long, Vote string")
+    enc = df.select(F.lit(1).cast("long").alias("message_id"),
+                    payload.encode_utf8(payload.encode_record("Date", "Number", "Vote")).alias("value"))
+    back = votes.parse_votes(enc).collect()
+    assert all(r.reason is None for r in back)
+    assert sorted((str(r.Date)[:19], r.Number, r.Vote) for r in back) == \
+        sorted((d[:19], n, v) for d, n, v in rows)
+    batch = spark.createDataFrame([([("a", 1)],)], "b array<struct<x string, y int>>")
+    assert batch.select(payload.render_batch("b")).first()[0] == '[{"x":"a","y":1}]'
