@@ -24,7 +24,9 @@ def build_session(app_name: str = "tallywind", master: str | None = None,
     """Create or fetch a session with the settings the jobs rely on.
 
     Adaptive execution stays on so shuffle partitions are coalesced and skewed
-    joins are split at run time; the UI is off because batch jobs need no server.
+    joins are split at run time; streaming state lives in RocksDB, on local disk of
+    each executor and in the checkpoint, so deduplication state can outgrow memory;
+    the UI is off because batch jobs need no server.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
@@ -32,6 +34,8 @@ def build_session(app_name: str = "tallywind", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)

@@ -324,19 +324,28 @@ def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
 def _typed_votes(stream: DataFrame) -> DataFrame:
     """Parsed and validated vote deliveries, reduced to the typed columns."""
     p = vote_plans.parse_votes(stream)
-    return p.select("message_id", "event_time", "producer", "value", "reason", "Date", "Number",
-                    "Vote")
+    return p.select("message_id", "event_time", "received_at", "producer", "value", "reason",
+                    "Date", "Number", "Vote")
 
 
-def _first_arrivals_stream(stream: DataFrame, key: str) -> DataFrame:
-    """First arrival per key across the whole stream, kept in the state store."""
+def _first_arrivals_stream(stream: DataFrame, key: str, horizon: str | None = None,
+                           time_col: str = "received_at") -> DataFrame:
+    """First arrival per key, deduplicated in the state store.
+
+    Without ``horizon`` every key is remembered for the life of the query, which is
+    exact. With a horizon such as ``"7 days"`` a key is forgotten once the stream's
+    ``time_col`` has moved that far past it, which bounds the state; a copy arriving
+    later than that would be kept again.
+    """
+    if horizon:
+        return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
     return stream.dropDuplicates([key])
 
 
 def records_to_table(spark: SparkSession, topic_path: str, output_table: str, checkpoint: str,
                      window_size_minutes: float = 0.5, quarantine_path: str | None = None,
-                     location: str | None = None, available_now: bool = True
-                     ) -> list[StreamingQuery]:
+                     location: str | None = None, available_now: bool = True,
+                     dedup_horizon: str | None = None) -> list[StreamingQuery]:
     """Load vote messages into the typed vote table as they arrive.
 
     Each accepted message becomes one row (Date, Number, Vote, DataflowTimestamp =
@@ -349,7 +358,7 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
     table_sink.create_table_if_absent(spark, output_table, table_sink.VOTE_TABLE_DDL,
                                       location=location)
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
-    parsed = _first_arrivals_stream(_typed_votes(stream), "message_id")
+    parsed = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon)
     rows = table_sink.require_fields(
         vote_plans.vote_rows(parsed.where(F.col("reason").isNull()), seconds),
         vote_plans.VOTE_COLUMNS, output_table)
@@ -371,7 +380,7 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
 
 
 def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
     """Running totals per Vote over accepted first arrivals, upserted after each batch.
 
     The totals live in the state store; every micro-batch writes a full snapshot of the
@@ -380,7 +389,8 @@ def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoin
     returns the latest one.
     """
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
-    acc = _first_arrivals_stream(_typed_votes(stream), "message_id").where(F.col("reason").isNull())
+    acc = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon).where(
+        F.col("reason").isNull())
     totals = acc.groupBy("Vote").agg(F.count(F.lit(1)).alias("votes"),
                                      F.min("event_time").alias("first_event_time"),
                                      F.max("event_time").alias("last_event_time"))

@@ -10,7 +10,8 @@ after they close.
 Each micro-batch (``foreachBatch``) runs four steps, every write keyed by the epoch
 so that a retried epoch rewrites the same files:
 
-1. ``arrivals/epoch=<e>``: the batch's first arrivals with their window and late flag,
+1. ``arrivals/window_day=<d>/epoch=<e>``: the batch's first arrivals with their window
+   and late flag (partitioned by day so emission reads only the days it closes),
    computed with the batch's own prefix maximum seeded by the maximum carried from
    earlier epochs (:func:`tallywind.operators.arrival.first_arrivals_with_lateness`);
 2. ``maxima/epoch=<e>``: the greatest event time seen up to this epoch (one row);
@@ -64,15 +65,27 @@ class ClosingWindows:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def _epochs(self, name: str) -> list[int]:
+        """Epoch numbers present under ``<state>/<name>/epoch=<e>``."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self._path(name))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        return [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                if st.getPath().getName().startswith("epoch=")]
+
     def _max_through(self, epoch: int | None):
-        """Greatest event time over epochs up to ``epoch`` (all when None), in micros."""
-        if not self._exists("maxima"):
+        """Greatest event time over epochs up to ``epoch`` (all when None), in micros.
+
+        Each epoch stores the running maximum through itself, so only the latest
+        epoch at or before ``epoch`` is read.
+        """
+        epochs = [e for e in self._epochs("maxima") if epoch is None or e <= epoch]
+        if not epochs:
             return None
-        m = self.spark.read.parquet(self._path("maxima"))
-        if epoch is not None:
-            m = m.where(F.col("epoch") <= epoch)
-        row = m.agg(F.max("max_us").alias("m")).first()
-        return None if row is None else row["m"]
+        row = self.spark.read.parquet(self._path(f"maxima/epoch={max(epochs)}")).first()
+        return None if row is None else row["max_us"]
 
     def _watermark_us(self, max_us):
         return None if max_us is None else int(max_us) - self.delay_us
@@ -83,8 +96,9 @@ class ClosingWindows:
         carry = self._max_through(epoch_id - 1)
         marked = first_arrivals_with_lateness(batch, self.size, self.delay, self.columns,
                                               initial_us=carry)
-        (marked.withColumn("epoch", F.lit(int(epoch_id)))
-         .write.mode("overwrite").parquet(self._path(f"arrivals/epoch={epoch_id}")))
+        (marked.withColumn("window_day", F.to_date("window_start")).withColumn("epoch", F.lit(int(epoch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_day", "epoch").parquet(self._path("arrivals")))
         batch_max = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
         new_max = max([m for m in (carry, batch_max) if m is not None], default=None)
         if new_max is not None:
@@ -103,14 +117,24 @@ class ClosingWindows:
             staged = staged.where(F.col("epoch") <= through_epoch)
         return staged
 
+    def _days(self, lo_us, hi_us) -> F.Column:
+        """Partition filter on ``window_day`` for windows ending in ``(lo_us, hi_us]``."""
+        cond = F.lit(True)
+        size_us = self.size * timefmt.MICROS_PER_SECOND
+        if lo_us is not None:
+            cond = cond & (F.col("window_day") >= F.to_date(F.timestamp_micros(F.lit(int(lo_us) - size_us))))
+        if hi_us is not None:
+            cond = cond & (F.col("window_day") <= F.to_date(F.timestamp_micros(F.lit(int(hi_us)))))
+        return cond
+
     def _emit_between(self, old_wm, new_wm, through_epoch, tag: str) -> None:
         end_us = F.unix_micros("window_end")
-        cond = F.lit(True)
+        cond = self._days(old_wm, new_wm)
         if old_wm is not None:
             cond = cond & (end_us > F.lit(old_wm))
         if new_wm is not None:
             cond = cond & (end_us <= F.lit(new_wm))
-        closing = self._staged(through_epoch).where(cond)
+        closing = self._staged(through_epoch).where(cond).drop("window_day", "epoch")
         self.emit(closing, tag)
 
     def drain(self) -> None:
@@ -121,8 +145,8 @@ class ClosingWindows:
         end_us = F.unix_micros("window_end")
         staged = self._staged(None)
         if wm is not None:
-            staged = staged.where(end_us > F.lit(wm))
-        self.emit(staged, "drain")
+            staged = staged.where(self._days(wm, None) & (end_us > F.lit(wm)))
+        self.emit(staged.drop("window_day", "epoch"), "drain")
 
     def late_count(self) -> int:
         """Messages dropped as late so far."""
