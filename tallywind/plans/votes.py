@@ -283,6 +283,20 @@ def vote_share_by_hour_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return vote_share_by_hour(votes_from_tables(spark, tables_dir))
 
 
+def vote_tally_by_producer(messages: DataFrame) -> DataFrame:
+    """Accepted votes per (producer, UTC hour, Vote) with the Vote's share of that
+    producer's hour, to spot a device whose votes run out of line with the others."""
+    acc = accepted_votes(messages).select(
+        "producer", timefmt.hour_start("event_time").alias("hour_start"), "Vote")
+    counts = count_per_key(acc, ["producer", "hour_start", "Vote"], "votes")
+    total = F.sum("votes").over(Window.partitionBy("producer", "hour_start"))
+    return counts.withColumn("share", F.col("votes").cast("double") / total)
+
+
+def vote_tally_by_producer_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vote_tally_by_producer(votes_from_tables(spark, tables_dir))
+
+
 def message_rate_per_window(messages: DataFrame,
                             size_seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
     """Messages and payload bytes per (30-second window, producer), payloads unread."""

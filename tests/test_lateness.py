@@ -48,3 +48,11 @@ def test_counts_without_late_messages_equal_batch_counts_minus_late(spark, data_
     all_words = titles.window_word_counts(msgs).agg({"count": "sum"}).first()[0]
     kept = titles.windowed_word_counts_on_time(msgs).agg({"count": "sum"}).first()[0]
     assert kept <= all_words
+
+
+def test_late_messages_per_window_totals(spark, data_root):
+    msgs = titles.titles_from_tables(spark, f"{data_root}/sf0.01")
+    want = sequential_late(f"{data_root}/sf0.01/title_messages.parquet", 120 * 10 ** 6)
+    per_window = titles.late_messages_per_window(msgs).collect()
+    assert sum(r.late_messages for r in per_window) == len(want)
+    assert max(r.max_lateness_seconds for r in per_window) == pytest.approx(max(want.values()))

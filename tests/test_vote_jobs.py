@@ -136,3 +136,15 @@ def test_landing_keeps_first_arrival_and_counts_deliveries(spark, data_root, lan
         assert r.deliveries == deliveries[r.message_id]
         assert r.received_at.replace(tzinfo=UTC) == f["received_at"].astimezone(UTC)
         assert bytes(r.value) == f["value"]
+
+
+def test_votes_by_producer(spark, data_root, landed):
+    _, first = landed
+    want = collections.Counter()
+    for r in first.values():
+        reason, _, _, vote = expected(r["value"])
+        if reason is None:
+            h = r["event_time"].astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            want[(r["producer"], h, vote)] += 1
+    got = votes.vote_tally_by_producer_from_tables(spark, f"{data_root}/sf0.01").collect()
+    assert {(r.producer, r.hour_start, r.Vote): r.votes for r in got} == dict(want)
