@@ -393,8 +393,8 @@ def producer_clock_offset(messages: DataFrame, bracket: float = 0.001,
 
     The exact lower median is found without gathering a producer's values in one task:
     an approximate quantile sketch brackets it (rank error at most ``1/accuracy``),
-    exact counts below the bracket fix its rank, and only the values inside the narrow
-    bracket are ranked.
+    exact counts below the bracket fix its rank, and only the distinct values inside
+    the narrow bracket, with their counts, are ranked.
     """
     p = parsed_votes(messages, ["event_time", "producer", "status", "any_date"])
     dated = p.where(F.col("status") == "ok").select(
@@ -412,12 +412,15 @@ def producer_clock_offset(messages: DataFrame, bracket: float = 0.001,
                          F.ceil(F.col("messages") / 2).cast("long").alias("_rank"))
     tagged = offs.join(stats.select("producer", "_lo", "_hi"), "producer")
     below = tagged.groupBy("producer").agg(F.count_if(F.col("offset") < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col("offset") >= F.col("_lo")) & (F.col("offset") <= F.col("_hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(
-        Window.partitionBy("producer").orderBy("offset")))
+    # values inside the bracket, collapsed to (value, count) so ties cost one row
+    inside = (tagged.where((F.col("offset") >= F.col("_lo")) & (F.col("offset") <= F.col("_hi")))
+              .groupBy("producer", "offset").agg(F.count(F.lit(1)).alias("_c")))
+    running = F.sum("_c").over(Window.partitionBy("producer").orderBy("offset")
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = inside.withColumn("_upto", running)
     picked = (ranked.join(below, "producer").join(stats.select("producer", "_rank"), "producer")
-              .where(F.col("_r") + F.col("_below") == F.col("_rank"))
-              .select("producer", F.col("offset").alias("median_offset")))
+              .where(F.col("_below") + F.col("_upto") >= F.col("_rank"))
+              .groupBy("producer").agg(F.min("offset").alias("median_offset")))
     return stats.join(picked, "producer", "left").select(
         "producer", "messages", "min_offset", "max_offset", "median_offset")
 

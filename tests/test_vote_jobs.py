@@ -148,3 +148,22 @@ def test_votes_by_producer(spark, data_root, landed):
             want[(r["producer"], h, vote)] += 1
     got = votes.vote_tally_by_producer_from_tables(spark, f"{data_root}/sf0.01").collect()
     assert {(r.producer, r.hour_start, r.Vote): r.votes for r in got} == dict(want)
+
+
+def test_clock_offset_median_with_ties(spark):
+    # Made-up messages: one producer with a constant 9-hour skew, one with varied offsets.
+    base = dt.datetime(2025, 3, 3, 0, 0, tzinfo=UTC)
+    rows, want = [], collections.defaultdict(list)
+    for i in range(41):
+        ev = base + dt.timedelta(seconds=i)
+        for producer, off in (("flat", 32400.0), ("varied", float(i % 7) - 3.0)):
+            local = (ev + dt.timedelta(seconds=off)).replace(tzinfo=None)
+            body = f'{{"Date":"{local:%Y-%m-%d %H:%M:%S.%f}","Number":"{i}","Vote":"x"}}'
+            rows.append((len(rows), ev, ev, producer, body.encode()))
+            want[producer].append(off)
+    df = spark.createDataFrame(rows, "message_id long, event_time timestamp, received_at timestamp, "
+                                     "producer string, value binary")
+    got = {r.producer: r.median_offset for r in votes.producer_clock_offset(df).collect()}
+    for p, xs in want.items():
+        xs.sort()
+        assert got[p] == pytest.approx(xs[math.ceil(len(xs) / 2) - 1], abs=1e-6)
