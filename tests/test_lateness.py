@@ -56,3 +56,24 @@ def test_late_messages_per_window_totals(spark, data_root):
     per_window = titles.late_messages_per_window(msgs).collect()
     assert sum(r.late_messages for r in per_window) == len(want)
     assert max(r.max_lateness_seconds for r in per_window) == pytest.approx(max(want.values()))
+
+
+def test_burst_at_one_instant_is_split_across_slices(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tallywind.operators.watermark import prior_max
+    # Made-up arrivals: 4,000 messages landing at the same instant, plus a few others.
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, t + dt.timedelta(seconds=i % 50), t) for i in range(4000)]
+    rows += [(10_000 + i, t + dt.timedelta(seconds=-i), t + dt.timedelta(seconds=1)) for i in range(10)]
+    df = spark.createDataFrame(rows, "message_id long, event_time timestamp, received_at timestamp")
+    out = prior_max(df, ["received_at", "message_id"], slices=8)
+    got = {r.message_id: r.p for r in out.select("message_id", F.unix_micros("prior_max").alias("p")).collect()}
+    running, want = None, {}
+    for mid, ev, rec in sorted(rows, key=lambda r: (r[2], r[0])):
+        want[mid] = running
+        e = int(ev.timestamp() * 1_000_000)
+        running = e if running is None else max(running, e)
+    assert got == want
+    sizes = out.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 0.5 * len(rows)
