@@ -61,11 +61,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      spread: int | None = None) -> DataFrame:
     """Streaming read of a landed topic folder with a declared schema.
 
     A path naming one Parquet file streams that file alone: the stream watches its
-    folder with a file-name filter, so no copy is made.
+    folder with a file-name filter, so no copy is made. ``spread`` redistributes each
+    micro-batch over that many tasks before any per-row work, for sources that land
+    few, large files.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(schema)
@@ -73,8 +76,10 @@ def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    return stream.repartition(int(spread)) if spread else stream
 
 
 def first_deliveries(df: DataFrame, columns: Sequence[str],

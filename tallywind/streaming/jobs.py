@@ -345,7 +345,8 @@ def _first_arrivals_stream(stream: DataFrame, key: str, horizon: str | None = No
 def records_to_table(spark: SparkSession, topic_path: str, output_table: str, checkpoint: str,
                      window_size_minutes: float = 0.5, quarantine_path: str | None = None,
                      location: str | None = None, available_now: bool = True,
-                     dedup_horizon: str | None = None) -> list[StreamingQuery]:
+                     dedup_horizon: str | None = None, spread: int | None = None
+                     ) -> list[StreamingQuery]:
     """Load vote messages into the typed vote table as they arrive.
 
     Each accepted message becomes one row (Date, Number, Vote, DataflowTimestamp =
@@ -357,7 +358,7 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
     seconds = timefmt.window_seconds_from_minutes(window_size_minutes)
     table_sink.create_table_if_absent(spark, output_table, table_sink.VOTE_TABLE_DDL,
                                       location=location)
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA, spread=spread)
     parsed = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon)
     rows = table_sink.require_fields(
         vote_plans.vote_rows(parsed.where(F.col("reason").isNull()), seconds),
@@ -380,7 +381,8 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
 
 
 def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoint: str,
-               available_now: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
+               available_now: bool = True, dedup_horizon: str | None = None,
+               spread: int | None = None) -> StreamingQuery:
     """Running totals per Vote over accepted first arrivals, upserted after each batch.
 
     The totals live in the state store; every micro-batch writes a full snapshot of the
@@ -388,7 +390,7 @@ def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoin
     replaced), so a retried epoch rewrites the same snapshot. :func:`read_totals`
     returns the latest one.
     """
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA, spread=spread)
     acc = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon).where(
         F.col("reason").isNull())
     totals = acc.groupBy("Vote").agg(F.count(F.lit(1)).alias("votes"),
@@ -546,14 +548,15 @@ def records_to_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     base = work_path(spark, "vote-load")
     name = "votes_" + _suffix(base)
     records_to_table(spark, _table_file(tables_dir, "vote_messages"), name, f"{base}/checkpoint",
-                     quarantine_path=f"{base}/quarantine", location=f"{base}/table")
+                     quarantine_path=f"{base}/quarantine", location=f"{base}/table",
+                     spread=spark.sparkContext.defaultParallelism)
     return spark.table(name).select(*vote_plans.VOTE_COLUMNS)
 
 
 def vote_tally_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "vote-tally")
     q = vote_tally(spark, _table_file(tables_dir, "vote_messages"), f"{base}/totals",
-                   f"{base}/checkpoint")
+                   f"{base}/checkpoint", spread=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     totals = read_totals(spark, f"{base}/totals")
     if totals is None:
