@@ -25,10 +25,12 @@ def spread_small(df: DataFrame) -> DataFrame:
     construction, so a round-robin repartition costs little and puts every core to
     work. Large inputs already split into many partitions and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as planned
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,

@@ -92,6 +92,16 @@ class ClosingWindows:
 
     # ------------------------------------------------------------------ epochs
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Handle one micro-batch. The batch is read several times (sample, prefix
+        maximum, batch maximum), so it is persisted for the duration of the epoch; a
+        lost executor recomputes its part from the replayable source."""
+        batch.persist()
+        try:
+            self._process(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
         carry = self._max_through(epoch_id - 1)
         marked = first_arrivals_with_lateness(batch, self.size, self.delay, self.columns,
