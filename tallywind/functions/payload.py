@@ -161,28 +161,6 @@ def typed_vote(obj: Column | str) -> Column:
     return F.when(_type_of(obj, "Vote") == "STRING", _value_of(obj, "Vote").cast("string"))
 
 
-def reject_reason(status: Column | str, obj: Column | str) -> Column:
-    """First applicable reject reason of a parsed payload, NULL when the record is accepted.
-
-    ``status`` and ``obj`` are the fields of :func:`parse_payload`, materialised as
-    columns so the JSON is parsed once per row.
-    """
-    status, obj = _col(status), _col(obj)
-    present = F.lit(True)
-    non_null = F.lit(True)
-    for key in REQUIRED_FIELDS:
-        present = present & F.map_contains_key(obj, F.lit(key))
-        non_null = non_null & (_type_of(obj, key) != "VOID")
-    declared = F.array(*[F.lit(k) for k in DECLARED_FIELDS])
-    undeclared = F.size(F.filter(F.map_keys(obj), lambda k: ~F.array_contains(declared, k))) > 0
-    return (F.when(status != "ok", status)
-            .when(~present, F.lit("missing_field"))
-            .when(~non_null, F.lit("null_field"))
-            .when(typed_date(obj).isNull() | typed_number(obj).isNull() | typed_vote(obj).isNull(),
-                  F.lit("bad_type"))
-            .when(undeclared, F.lit("undeclared_field")))
-
-
 def archivable(reason: Column | str) -> Column:
     """Records kept by the archives: a parsed object whose required fields are present and
     non-null, values of any type, undeclared keys kept."""

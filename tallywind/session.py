@@ -10,7 +10,6 @@ here when the session has none, which is the case for local runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,3 @@ def work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python I/O."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

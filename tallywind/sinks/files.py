@@ -7,8 +7,6 @@ days, so it is only ever used for display.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 # JSON writer option: keep all six fraction digits of timestamps.
@@ -24,18 +22,6 @@ def read_text_lines(spark: SparkSession, path: str, column: str = "line") -> Dat
     return spark.read.text(path).withColumnRenamed("value", column)
 
 
-def write_window_archive(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         mode: str = "append") -> None:
-    """Write JSON records, exactly one file per partition-column combination.
-
-    Rows are hash-partitioned by the partition columns first, so every window (or
-    window and shard) is written by one task into one file.
-    """
-    cols = list(partition_cols)
-    (df.repartition(*cols).write.mode(mode).partitionBy(*cols)
-     .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
-
-
 def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
     """Publish ``(event_time, value)`` messages to a topic folder readable as a stream."""
     df.select("event_time", "value").write.mode(mode).parquet(path)

@@ -46,3 +46,18 @@ def test_encoded_records_parse_back(spark):
         sorted((d[:19], n, v) for d, n, v in rows)
     batch = spark.createDataFrame([([("a", 1)],)], "b array<struct<x string, y int>>")
     assert batch.select(payload.render_batch("b")).first()[0] == '[{"x":"a","y":1}]'
+
+
+def test_stream_style_combine_and_composite(spark):
+    df = spark.createDataFrame([(1, 2), (1, 5), (2, 7)], "k int, v int")
+    out = udfs.combine_per_key_stream(df, ["k"], "v", lambda vals: max(vals) - min(vals), "int")
+    assert {r.k: r.combined for r in out.collect()} == {1: 3, 2: 0}
+
+    def add(frame, amount):
+        return frame.withColumn("v", F.col("v") + amount)
+
+    def only(frame, key):
+        return frame.where(F.col("k") == key)
+
+    chain = udfs.composite(add, only, amount=10, key=1)
+    assert sorted(r.v for r in df.transform(chain).collect()) == [12, 15]

@@ -58,3 +58,12 @@ def test_shards_and_labels_match_md5(spark):
         assert r.s == _u32(r.id) % 5
         assert r.u == u
         assert r.l == next((lab for lab, c in zip(labels, cum) if u < c), labels[-1])
+
+
+def test_epoch_seconds_and_window_labels(spark):
+    df = spark.createDataFrame([(1704067200.5,)], "s double")
+    row = df.select(timefmt.epoch_to_timestamp("s").alias("t")).select(
+        F.unix_micros("t").alias("us"),
+        timefmt.window_path_label("out", "t", F.col("t") + F.expr("INTERVAL 30 SECONDS"), F.lit(3)).alias("l")).first()
+    assert row.us == 1704067200500000
+    assert row.l == "out-00:00-00:00-3"
