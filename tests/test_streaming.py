@@ -94,3 +94,29 @@ def test_archive_writes_one_file_per_window(spark, data_root, scratch_dir):
     got = jobs.read_record_archive(spark, out).count()
     want = votes.archived_votes(votes.votes_from_tables(spark, f"{data_root}/sf0.001")).count()
     assert got <= want
+
+
+def test_restarts_of_feed_landing_and_window_counts_add_nothing(spark, data_root, scratch_dir):
+    from tallywind.plans import feed as feed_plans
+    tables = f"{data_root}/sf0.001"
+    posts, ck = f"{scratch_dir}/posts", f"{scratch_dir}/ck-feed"
+    for _ in range(2):
+        jobs.feed_to_table(spark, f"{tables}/feed_lines.parquet", posts, ck,
+                           quarantine_path=f"{scratch_dir}/invalid")
+    assert spark.read.parquet(posts).count() == feed_plans.posts_from_tables(spark, tables).count()
+
+    raw, ck2 = f"{scratch_dir}/raw", f"{scratch_dir}/ck-raw"
+    for _ in range(2):
+        jobs.message_stream_scan(spark, f"{tables}/title_messages.parquet", raw, ck2,
+                                 schema=jobs.TITLE_TOPIC_SCHEMA).awaitTermination()
+    landed = jobs.read_landed(spark, raw)
+    assert landed.count() == landed.select("message_id").distinct().count() == \
+        titles.titles_from_tables(spark, tables).select("message_id").distinct().count()
+
+    out, ck3 = f"{scratch_dir}/windows", f"{scratch_dir}/ck-win"
+    jobs.emit_on_window_close(spark, f"{tables}/title_messages.parquet", out, ck3, drain=True)
+    first = sorted(tuple(r) for r in spark.read.parquet(out).select("window_start", "messages").collect())
+    jobs.emit_on_window_close(spark, f"{tables}/title_messages.parquet", out, ck3, drain=True)
+    again = sorted(tuple(r) for r in spark.read.parquet(out).select("window_start", "messages").collect())
+    assert first == again
+    assert len({w for w, _ in first}) == len(first)
