@@ -58,3 +58,17 @@ def append_to_table(df: DataFrame, name: str, required: Sequence[str] | None = N
     if required:
         out = require_fields(out, required, name)
     out.write.mode("append").insertInto(name)
+
+
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int,
+                  location: str | None = None, sort_by: Sequence[str] = ()) -> None:
+    """Store ``df`` as a Parquet table bucketed (and sorted) by ``key``.
+
+    Jobs that group or join by ``key`` over the stored table read every bucket in one
+    task and need no shuffle; a landed topic that many jobs deduplicate by message id
+    pays for the exchange once, here, instead of once per job.
+    """
+    writer = df.write.mode("overwrite").bucketBy(int(buckets), key).sortBy(key, *sort_by)
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)

@@ -120,3 +120,15 @@ def test_restarts_of_feed_landing_and_window_counts_add_nothing(spark, data_root
     again = sorted(tuple(r) for r in spark.read.parquet(out).select("window_start", "messages").collect())
     assert first == again
     assert len({w for w, _ in first}) == len(first)
+
+
+def test_bucketed_topic_deduplicates_without_exchange(spark, data_root, scratch_dir):
+    from tallywind.sinks.tables import save_bucketed
+    msgs = votes.votes_from_tables(spark, f"{data_root}/sf0.001")
+    save_bucketed(msgs, "votes_bucketed_case", "message_id", 8, location=f"{scratch_dir}/b",
+                  sort_by=["received_at"])
+    stored = spark.table("votes_bucketed_case")
+    firsts = votes.first_votes(stored)
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(message_id" not in plan
+    assert firsts.count() == votes.first_votes(msgs).count()
