@@ -15,7 +15,8 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def _land(spark, topic, rows, start_id):
-    """Land one file of title messages; each row is (seconds after T0, text)."""
+    """Land one file of title messages, made up for the test; each row is
+    (seconds after T0, text)."""
     data = [(start_id + i, T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(hours=1, seconds=start_id + i),
              text.encode()) for i, (s, text) in enumerate(rows)]
     spark.createDataFrame(data, "message_id long, event_time timestamp, received_at timestamp, value binary") \
