@@ -129,6 +129,20 @@ def text_fields(obj: Column | str) -> Column:
     return F.transform_values(_col(obj), lambda _k, v: variant_text(v))
 
 
+def record_fields(value: Column | str, obj: Column | str) -> Column:
+    """Every key of a parsed payload with its value as text.
+
+    Scalars come from the typed object; when a value is itself an object or array the
+    payload is read once more as ``map<string, string>``, which renders nested values as
+    compact JSON in their original key order (the typed object keeps keys sorted).
+    """
+    o = _col(obj)
+    nested = F.exists(F.map_values(o), lambda v: F.schema_of_variant(v).startswith("OBJECT")
+                      | F.schema_of_variant(v).startswith("ARRAY"))
+    raw = F.from_json(trim_outer_space(decode_utf8(value)), "map<string,string>")
+    return F.when(nested, raw).otherwise(text_fields(o))
+
+
 def _type_of(obj: Column, key: str) -> Column:
     return F.schema_of_variant(F.element_at(obj, F.lit(key)))
 

@@ -102,7 +102,7 @@ def parsed_votes(messages: DataFrame,
     """
     p = parse_votes(messages)
     extra = {
-        "fields": F.when(F.col("status") == "ok", payload.text_fields("obj")),
+        "fields": F.when(F.col("status") == "ok", payload.record_fields("value", "obj")),
         "any_date": payload.typed_date("obj"),
         "any_number": payload.typed_number("obj"),
     }

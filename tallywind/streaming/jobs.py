@@ -171,7 +171,8 @@ def _parsed_closing(closing: DataFrame) -> DataFrame:
     """Parse closing rows, then keep one row per message; parsing before the aggregation
     keeps later filters on the reason from being pushed into the parse."""
     p = vote_plans.parse_votes(closing)
-    p = p.withColumn("fields", F.when(F.col("status") == "ok", payload.text_fields("obj"))).drop("obj")
+    p = p.withColumn("fields", F.when(F.col("status") == "ok",
+                                      payload.record_fields("value", "obj"))).drop("obj")
     return first_per_message(p)
 
 
