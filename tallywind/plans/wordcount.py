@@ -169,11 +169,13 @@ def tokenize(lines: DataFrame, pattern: str) -> DataFrame:
 
 
 def tokenize_unicode_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Unicode word token of every line, with file, line and position."""
     return tokenize(lines_from_tables(spark, tables_dir, ("file_path", "line_no", "value")),
                     txt.UNICODE_WORD)
 
 
 def tokenize_ascii_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ASCII-letter token of every line, with file, line and position."""
     return tokenize(lines_from_tables(spark, tables_dir, ("file_path", "line_no", "value")),
                     txt.ASCII_WORD)
 
