@@ -54,11 +54,26 @@ class ClosingWindows:
         self.delay = float(delay_seconds)
         self.columns = list(columns)
         self.emit = emit
+        self._check_settings()
 
     # ------------------------------------------------------------------ state
     def _path(self, name: str) -> str:
         return f"{self.state}/{name}"
 
+    def _check_settings(self) -> None:
+        """Record the window size and delay with the state; refuse to resume a state
+        written with different ones, whose staged rows and watermark would not apply."""
+        settings = (self.size, self.delay_us)
+        if self._exists("settings"):
+            row = self.spark.read.parquet(self._path("settings")).first()
+            if (row["size_seconds"], row["delay_us"]) != settings:
+                raise ValueError(f"state at {self.state} was written with window {row['size_seconds']} s "
+                                 f"and delay {row['delay_us']} us, not {settings[0]} s and {settings[1]} us")
+            return
+        (self.spark.range(1).select(F.lit(self.size).alias("size_seconds"),
+                                    F.lit(self.delay_us).cast("long").alias("delay_us"))
+         .write.parquet(self._path("settings")))
+
     def _exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self._path(name))

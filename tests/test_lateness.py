@@ -77,3 +77,29 @@ def test_burst_at_one_instant_is_split_across_slices(spark):
     assert got == want
     sizes = out.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in sizes) < 0.5 * len(rows)
+
+
+@pytest.mark.parametrize("seed, slices", [(1, 3), (2, 8), (3, 16), (4, 1)])
+def test_prior_max_on_random_arrivals(spark, seed, slices):
+    import datetime as dt
+    import random
+    from pyspark.sql import functions as F
+    from tallywind.operators.watermark import prior_max
+    # Made-up arrivals: few distinct arrival instants, so many share one, and
+    # event times that jump back and forth.
+    rnd = random.Random(seed)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        rec = base + dt.timedelta(seconds=rnd.choice([0, 1, 1, 1, 2, 50, 51]))
+        ev = base + dt.timedelta(seconds=rnd.randint(-3600, 3600), microseconds=rnd.randint(0, 999999))
+        rows.append((i, ev, rec))
+    df = spark.createDataFrame(rows, "message_id long, event_time timestamp, received_at timestamp")
+    got = {r.message_id: r.p for r in prior_max(df, ["received_at", "message_id"], slices=slices)
+           .select("message_id", F.unix_micros("prior_max").alias("p")).collect()}
+    running, want = None, {}
+    for mid, ev, rec in sorted(rows, key=lambda r: (r[2], r[0])):
+        want[mid] = running
+        e = int(ev.timestamp() * 1_000_000)
+        running = e if running is None else max(running, e)
+    assert got == want

@@ -133,3 +133,11 @@ def test_bucketed_topic_deduplicates_without_exchange(spark, data_root, scratch_
     plan = firsts._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(message_id" not in plan
     assert firsts.count() == votes.first_votes(msgs).count()
+
+
+def test_windowed_state_refuses_other_settings(spark, data_root, scratch_dir):
+    import pytest
+    topic = f"{data_root}/sf0.001/title_messages.parquet"
+    jobs.emit_on_window_close(spark, topic, f"{scratch_dir}/o", f"{scratch_dir}/ck")
+    with pytest.raises(ValueError):
+        jobs.emit_on_window_close(spark, topic, f"{scratch_dir}/o", f"{scratch_dir}/ck", delay_seconds=30)
