@@ -141,3 +141,32 @@ def test_windowed_state_refuses_other_settings(spark, data_root, scratch_dir):
     jobs.emit_on_window_close(spark, topic, f"{scratch_dir}/o", f"{scratch_dir}/ck")
     with pytest.raises(ValueError):
         jobs.emit_on_window_close(spark, topic, f"{scratch_dir}/o", f"{scratch_dir}/ck", delay_seconds=30)
+
+
+def _on_time_votes(spark, tables, seconds=30):
+    from tallywind.operators.arrival import on_time_first_arrivals
+    msgs = votes.votes_from_tables(spark, tables)
+    kept = on_time_first_arrivals(msgs, seconds, 0.0, ["producer", "value"])
+    return votes.parse_votes(kept)
+
+
+def test_vote_windows_and_archives_equal_batch(spark, data_root, scratch_dir):
+    from tallywind.functions import payload, timefmt
+    tables = f"{data_root}/sf0.001"
+    topic = f"{tables}/vote_messages.parquet"
+    parsed = _on_time_votes(spark, tables)
+
+    jobs.vote_tally_per_window(spark, topic, f"{scratch_dir}/tally", f"{scratch_dir}/ck-t", drain=True)
+    got = collections.Counter((r.window_start, r.Vote, r.votes) for r in
+                              spark.read.parquet(f"{scratch_dir}/tally").collect())
+    want_rows = parsed.where(F.col("reason").isNull()).groupBy("window_start", "Vote").count().collect()
+    assert got == collections.Counter((r.window_start, r.Vote, r["count"]) for r in want_rows)
+
+    arch = parsed.where(payload.archivable("reason")).select(
+        timefmt.window_key("window_start").alias("window_key"),
+        F.element_at(payload.record_fields("value", "obj"), F.lit("Number")).alias("Number"),
+        F.element_at(payload.record_fields("value", "obj"), F.lit("Vote")).alias("Vote"))
+    want = collections.Counter(tuple(r) for r in arch.collect())
+    jobs.records_to_sharded_files(spark, topic, f"{scratch_dir}/shards", drain=True)
+    got = jobs.read_record_archive(spark, f"{scratch_dir}/shards", sharded=True)
+    assert collections.Counter(tuple(r) for r in got.select("window_key", "Number", "Vote").collect()) == want
