@@ -206,7 +206,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     idempotent; with ``one_file_per_partition`` each partition is written by one task.
     """
     cols = list(partition_cols)
-    out = df.repartition(*cols) if one_file_per_partition else df
+    # An explicit task count keeps adaptive execution from folding a small emission of
+    # many windows into one task that would then create every file in turn.
+    writers = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    out = df.repartition(writers, *cols) if one_file_per_partition else df
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*cols).format(fmt))
     for k, v in (options or {}).items():
