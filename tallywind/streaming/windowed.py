@@ -174,10 +174,11 @@ class ClosingWindows:
         self.emit(staged.drop("window_day", "epoch"), "drain")
 
     def late_count(self) -> int:
-        """Messages dropped as late so far."""
+        """Distinct messages dropped as late so far (a redelivery counts once)."""
         if not self._exists("arrivals"):
             return 0
-        return self.spark.read.parquet(self._path("arrivals")).where(F.col("late")).count()
+        late = self.spark.read.parquet(self._path("arrivals")).where(F.col("late"))
+        return late.select("message_id").distinct().count()
 
 
 def first_per_message(closing: DataFrame) -> DataFrame:
