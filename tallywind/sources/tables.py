@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywind.session import ensure_utc
 
@@ -22,15 +23,18 @@ def spread_small(df: DataFrame) -> DataFrame:
 
     A file stored as one Parquet row group is read by a single task, which then also
     does all per-row work (tokenizing, JSON parsing). Such inputs are small by
-    construction, so a round-robin repartition costs little and puts every core to
-    work. Large inputs already split into many partitions and are left as they are.
+    construction, so a repartition costs little and puts every core to work. Large inputs already split into many partitions and are left as they are.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         return df  # sessions without RDD access (Spark Connect) keep the scan as planned
-    return df.repartition(cores) if partitions < cores else df
+    if partitions >= cores:
+        return df
+    # hash of the whole row: deterministic on a retry without the sort that a
+    # round-robin repartition needs for the same guarantee
+    return df.repartition(cores, F.xxhash64(*df.columns))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,

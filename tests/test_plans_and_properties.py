@@ -21,7 +21,7 @@ def test_word_count_plan_has_one_keyed_exchange_and_no_python(spark, data_root):
     lines = wordcount.lines_from_tables(spark, f"{data_root}/sf0.01")
     plan = _plan(wordcount.word_counts(lines))
     assert not re.search(PYTHON_NODES, plan)
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(word", plan)) == 1
     assert "partial_count" in plan
     assert "ReadSchema: struct<value:string>" in plan
 
