@@ -468,10 +468,12 @@ def records_table_backfill(spark: SparkSession, messages: DataFrame, table: str,
                            location: str | None = None) -> DataFrame:
     """Rebuild the vote table rows with publish time in ``[start, end)``.
 
-    The table is partitioned by the UTC date of ``DataflowTimestamp``. Rows of the
-    touched dates that lie outside the range are kept, the range is recomputed from
-    the landed messages, and the touched dates are overwritten in one dynamic
-    partition overwrite; other dates are not written. A rerun writes the same rows.
+    The table is partitioned by the UTC date of ``DataflowTimestamp``. For every date
+    the range touches, stored rows outside the range are kept, the range is recomputed
+    from the landed messages, and those dates are overwritten in one dynamic partition
+    overwrite. Other dates are not written. A rerun writes the same rows. A date that
+    would end up with no rows at all is not rewritten (an overwrite needs rows); since
+    landed messages do not change, a rerun never produces such a date.
     """
     seconds = timefmt.window_seconds_from_minutes(window_size_minutes)
     table_sink.create_table_if_absent(
@@ -482,8 +484,13 @@ def records_table_backfill(spark: SparkSession, messages: DataFrame, table: str,
     fresh = vote_rows(accepted_votes(messages.where((F.col("event_time") >= lo) &
                                                     (F.col("event_time") < hi))), seconds)
     fresh = fresh.withColumn("event_date", F.to_date("DataflowTimestamp"))
-    touched = fresh.select("event_date").distinct()
-    kept = (spark.table(table).join(touched, "event_date", "left_semi").where(~in_range))
+    # every date the range touches, from the range itself (at most one per day of range)
+    first_day = start.astimezone(dt.timezone.utc).date() if start.tzinfo else start.date()
+    last_day = ((end.astimezone(dt.timezone.utc) if end.tzinfo else end)
+                - dt.timedelta(microseconds=1)).date()
+    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    stored = spark.table(table).where(F.col("event_date").isin(days))
+    kept = stored.where(~in_range)
     rebuilt = kept.select(*VOTE_COLUMNS, "event_date").unionByName(
         fresh.select(*VOTE_COLUMNS, "event_date")).checkpoint(eager=True)
     checked = table_sink.require_fields(rebuilt, VOTE_COLUMNS, table)
