@@ -34,6 +34,11 @@ RATE_WINDOW_SECONDS = 30
 
 VOTE_COLUMNS = ["Date", "Number", "Vote", "DataflowTimestamp", "WindowStart"]
 
+# Columns of a stored table of parsed first arrivals; ``reason`` marks such a table.
+PARSED_COLUMNS = ["event_time", "received_at", "producer", "value", "status", "reason", "Date",
+                  "Number", "Vote", "fields", "any_date", "any_number"]
+PARSED_MARKER = "reason"
+
 # Reference SQL (DuckDB) over vote_messages / title_messages, used by the tests.
 DUPLICATE_DELIVERIES_SQL = r"""
 SELECT topic, message_id, CAST(count(*) AS BIGINT) AS deliveries,
@@ -100,6 +105,9 @@ def parsed_votes(messages: DataFrame,
     Besides the parse outputs, ``columns`` may name ``fields`` (every key as text),
     ``any_date`` and ``any_number`` (the typed Date and Number whatever the reason).
     """
+    if PARSED_MARKER in messages.columns:
+        # already parsed first arrivals (see store_parsed_votes): no parse, no shuffle
+        return messages.select("message_id", *[c for c in columns if c != "received_at"])
     p = parse_votes(messages)
     extra = {
         "fields": F.when(F.col("status") == "ok", payload.record_fields("value", "obj")),
@@ -111,6 +119,17 @@ def parsed_votes(messages: DataFrame,
     return first_deliveries(p, [c for c in columns if c != "received_at"])
 
 
+def store_parsed_votes(spark: SparkSession, messages: DataFrame, table: str, buckets: int,
+                       location: str | None = None) -> DataFrame:
+    """Parse and deduplicate a vote topic once, and store the first arrivals bucketed by
+    message id. Every job of this module accepts the stored table in place of the raw
+    topic and then skips both the parse and the deduplication shuffle."""
+    from tallywind.sinks.tables import save_bucketed
+    save_bucketed(parsed_votes(messages, PARSED_COLUMNS), table, "message_id", buckets,
+                  location=location)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- parsing and validation
 
 def parse_record(messages: DataFrame) -> DataFrame:

@@ -167,3 +167,15 @@ def test_clock_offset_median_with_ties(spark):
     for p, xs in want.items():
         xs.sort()
         assert got[p] == pytest.approx(xs[math.ceil(len(xs) / 2) - 1], abs=1e-6)
+
+
+def test_jobs_read_a_stored_parse_the_same(spark, data_root, scratch_dir):
+    msgs = votes.votes_from_tables(spark, f"{data_root}/sf0.01")
+    stored = votes.store_parsed_votes(spark, msgs, "parsed_votes_case", 8, location=f"{scratch_dir}/p")
+    for job in (votes.conform_schema, votes.vote_share_by_hour, votes.vote_number_gaps,
+                votes.window_shard_collect, votes.parse_record, votes.vote_tally_by_producer):
+        def rows(df):
+            return sorted(tuple(str(v) for v in r) for r in df.collect())
+        assert rows(job(stored)) == rows(job(msgs)), job.__name__
+    assert "Exchange hashpartitioning(message_id" not in \
+        votes.conform_schema(stored)._jdf.queryExecution().executedPlan().toString()
