@@ -39,10 +39,17 @@ FROM (SELECT *, concat(' ', lower(text), ' ') AS _padded FROM __THIS__)
 """
 
 
-def build_pipeline() -> Pipeline:
-    return Pipeline(stages=[
+def featurizer() -> PipelineModel:
+    """Text to hashed character n-gram counts; nothing in it is learned."""
+    return PipelineModel(stages=[
         SQLTransformer(statement=NGRAM_SQL),
         HashingTF(inputCol="grams", outputCol="features", numFeatures=NUM_FEATURES),
+    ])
+
+
+def build_pipeline() -> Pipeline:
+    """The learned part: label index and per-language n-gram frequencies."""
+    return Pipeline(stages=[
         StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
                    smoothing=0.5),
@@ -64,7 +71,11 @@ def _predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def cross_validated_accuracy(labelled: DataFrame, folds: int = NUM_FOLDS) -> float:
-    """Share of labelled posts predicted right by a model trained without their fold."""
+    """Share of labelled posts predicted right by a model trained without their fold.
+
+    ``labelled`` carries the ``features`` column already, so each fold only fits the
+    label index and the per-class sums.
+    """
     with_fold = labelled.withColumn("_fold", hashing.shard_of("post_id", folds))
     correct = total = 0
     for k in range(folds):
@@ -84,9 +95,12 @@ def post_language_classifier(spark: SparkSession, posts: DataFrame, model_path:
     """Train on labelled posts, store the model and its cross-validated accuracy under
     ``model_path``, and predict the language of every post without a usable label."""
     labelled, targets = labelled_and_targets(posts)
-    labelled = labelled.checkpoint(eager=True)
+    features = featurizer()
+    # features are built once and cut from their lineage; six fits read them
+    labelled = features.transform(labelled).select("post_id", "lang", "features").checkpoint(eager=True)
     accuracy = cross_validated_accuracy(labelled, folds)
-    model = build_pipeline().fit(labelled)
+    learned = build_pipeline().fit(labelled)
+    model = PipelineModel(stages=features.stages + learned.stages)
     model.write().overwrite().save(f"{model_path}/model")
     report = json.dumps({"folds": folds, "accuracy": accuracy, "languages": list(LANGUAGES)})
     spark.createDataFrame([(report,)], "value string").coalesce(1).write.mode("overwrite").text(
@@ -96,6 +110,6 @@ def post_language_classifier(spark: SparkSession, posts: DataFrame, model_path:
 
 
 def post_language_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = feed.posts_from_tables(spark, tables_dir)
+    posts = feed.posts(feed.feed_from_tables(spark, tables_dir), ["post_id", "text", "lang"])
     pred, _ = post_language_classifier(spark, posts, work_path(spark, "language-model"))
     return pred
