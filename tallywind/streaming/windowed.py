@@ -54,6 +54,7 @@ class ClosingWindows:
         self.delay = float(delay_seconds)
         self.columns = list(columns)
         self.emit = emit
+        self.query: StreamingQuery | None = None   # set when the job is started
         self._check_settings()
 
     # ------------------------------------------------------------------ state
@@ -195,7 +196,8 @@ def run_windowed(stream: DataFrame, job: ClosingWindows, checkpoint: str,
     has landed and stops."""
     writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    job.query = writer.start()
+    return job.query
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
