@@ -170,3 +170,18 @@ def test_vote_windows_and_archives_equal_batch(spark, data_root, scratch_dir):
     jobs.records_to_sharded_files(spark, topic, f"{scratch_dir}/shards", drain=True)
     got = jobs.read_record_archive(spark, f"{scratch_dir}/shards", sharded=True)
     assert collections.Counter(tuple(r) for r in got.select("window_key", "Number", "Vote").collect()) == want
+
+
+def test_running_query_closes_windows_as_files_land(spark, scratch_dir):
+    topic, ck, table = f"{scratch_dir}/topic", f"{scratch_dir}/ck", "stream_words_running"
+    _land(spark, topic, [(10, "a")], 0)
+    job = jobs.windowed_wordcount_to_table(spark, topic, table, ck, location=f"{scratch_dir}/t",
+                                           available_now=False)
+    try:
+        job.query.processAllAvailable()
+        assert _counts(spark, table) == set()
+        _land(spark, topic, [(130, "b")], 10)
+        job.query.processAllAvailable()
+        assert _counts(spark, table) == {("a", 0, 1)}
+    finally:
+        job.query.stop()
