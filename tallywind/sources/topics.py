@@ -53,11 +53,13 @@ def read_topic(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names a single file on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    """True when ``path`` names one Parquet file rather than a folder of them."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return False  # nothing landed yet: stream the path as a folder
+    name = path.rstrip("/")
+    return len(files) == 1 and files[0].rstrip("/").endswith(name.split("://")[-1])
 
 
 def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,

@@ -30,7 +30,7 @@ from tallywind.sinks import tables as table_sink
 from tallywind.sinks.files import JSON_TIMESTAMP_FORMAT
 from tallywind.sources.topics import (TITLE_TOPIC_SCHEMA, VOTE_TOPIC_SCHEMA,
                                       read_topic_stream)
-from tallywind.streaming.windowed import (ClosingWindows, first_per_message,
+from tallywind.streaming.windowed import (ClosingWindows, epochs_in, first_per_message,
                                           overwrite_partitions, run_windowed)
 
 WORD_WINDOW_SECONDS = 120
@@ -410,15 +410,7 @@ def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoin
 
 
 def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    epochs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-              if s.getPath().getName().startswith("epoch=")]
-    if before is not None:
-        epochs = [e for e in epochs if e < before]
+    epochs = [e for e in epochs_in(spark, path) if before is None or e < before]
     if not epochs:
         return None
     return spark.read.parquet(f"{path}/epoch={max(epochs)}")

@@ -40,6 +40,22 @@ from tallywind.functions import timefmt
 EmitFn = Callable[[DataFrame, str], None]
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet dataset."""
+    try:
+        spark.read.parquet(path).schema
+    except Exception:
+        return False  # an absent or empty folder: no state written yet
+    return True
+
+
+def epochs_in(spark: SparkSession, path: str) -> list[int]:
+    """Values of the ``epoch`` partition column of a dataset written as ``epoch=<e>`` folders."""
+    if not folder_exists(spark, path):
+        return []
+    return [r.epoch for r in spark.read.parquet(path).select("epoch").distinct().collect()]
+
+
 class ClosingWindows:
     """Per-epoch processing of a windowed job; pass :meth:`process` to ``foreachBatch``."""
 
@@ -76,20 +92,11 @@ class ClosingWindows:
          .write.parquet(self._path("settings")))
 
     def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return folder_exists(self.spark, self._path(name))
 
     def _epochs(self, name: str) -> list[int]:
         """Epoch numbers present under ``<state>/<name>/epoch=<e>``."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        return [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-                if st.getPath().getName().startswith("epoch=")]
+        return epochs_in(self.spark, self._path(name))
 
     def _max_through(self, epoch: int | None):
         """Greatest event time over epochs up to ``epoch`` (all when None), in micros.
