@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,7 +57,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one Parquet file rather than a folder of them."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:
+    except AnalysisException:
         return False  # nothing landed yet: stream the path as a folder
     name = path.rstrip("/")
     return len(files) == 1 and files[0].rstrip("/").endswith(name.split("://")[-1])

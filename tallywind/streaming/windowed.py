@@ -32,6 +32,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywind.operators.arrival import first_arrivals_with_lateness
@@ -40,20 +41,22 @@ from tallywind.functions import timefmt
 EmitFn = Callable[[DataFrame, str], None]
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
     try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False  # an absent or empty folder: no state written yet
-    return True
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    return read_or_none(spark, path) is not None
 
 
 def epochs_in(spark: SparkSession, path: str) -> list[int]:
     """Values of the ``epoch`` partition column of a dataset written as ``epoch=<e>`` folders."""
-    if not folder_exists(spark, path):
-        return []
-    return [r.epoch for r in spark.read.parquet(path).select("epoch").distinct().collect()]
+    df = read_or_none(spark, path)
+    return [] if df is None else [r.epoch for r in df.select("epoch").distinct().collect()]
 
 
 class ClosingWindows:
@@ -81,8 +84,9 @@ class ClosingWindows:
         """Record the window size and delay with the state; refuse to resume a state
         written with different ones, whose staged rows and watermark would not apply."""
         settings = (self.size, self.delay_us)
-        if self._exists("settings"):
-            row = self.spark.read.parquet(self._path("settings")).first()
+        stored = read_or_none(self.spark, self._path("settings"))
+        if stored is not None:
+            row = stored.first()
             if (row["size_seconds"], row["delay_us"]) != settings:
                 raise ValueError(f"state at {self.state} was written with window {row['size_seconds']} s "
                                  f"and delay {row['delay_us']} us, not {settings[0]} s and {settings[1]} us")
@@ -101,14 +105,15 @@ class ClosingWindows:
     def _max_through(self, epoch: int | None):
         """Greatest event time over epochs up to ``epoch`` (all when None), in micros.
 
-        Each epoch stores the running maximum through itself, so only the latest
-        epoch at or before ``epoch`` is read.
+        Each epoch stores the running maximum through itself, one row per epoch, so
+        this is one small aggregate over the ``maxima`` dataset.
         """
-        epochs = [e for e in self._epochs("maxima") if epoch is None or e <= epoch]
-        if not epochs:
+        maxima = read_or_none(self.spark, self._path("maxima"))
+        if maxima is None:
             return None
-        row = self.spark.read.parquet(self._path(f"maxima/epoch={max(epochs)}")).first()
-        return None if row is None else row["max_us"]
+        if epoch is not None:
+            maxima = maxima.where(F.col("epoch") <= epoch)
+        return maxima.agg(F.max("max_us").alias("m")).first()["m"]
 
     def _watermark_us(self, max_us):
         return None if max_us is None else int(max_us) - self.delay_us
@@ -172,7 +177,7 @@ class ClosingWindows:
 
     def drain(self) -> None:
         """Close every window still open, as at the end of the input."""
-        if not self._exists("arrivals"):
+        if read_or_none(self.spark, self._path("arrivals")) is None:
             return
         wm = self._watermark_us(self._max_through(None))
         end_us = F.unix_micros("window_end")
@@ -183,9 +188,10 @@ class ClosingWindows:
 
     def late_count(self) -> int:
         """Distinct messages dropped as late so far (a redelivery counts once)."""
-        if not self._exists("arrivals"):
+        arrivals = read_or_none(self.spark, self._path("arrivals"))
+        if arrivals is None:
             return 0
-        late = self.spark.read.parquet(self._path("arrivals")).where(F.col("late"))
+        late = arrivals.where(F.col("late"))
         return late.select("message_id").distinct().count()
 
 
