@@ -49,10 +49,6 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    return read_or_none(spark, path) is not None
-
-
 def epochs_in(spark: SparkSession, path: str) -> list[int]:
     """Values of the ``epoch`` partition column of a dataset written as ``epoch=<e>`` folders."""
     df = read_or_none(spark, path)
@@ -95,13 +91,6 @@ class ClosingWindows:
                                     F.lit(self.delay_us).cast("long").alias("delay_us"))
          .write.parquet(self._path("settings")))
 
-    def _exists(self, name: str) -> bool:
-        return folder_exists(self.spark, self._path(name))
-
-    def _epochs(self, name: str) -> list[int]:
-        """Epoch numbers present under ``<state>/<name>/epoch=<e>``."""
-        return epochs_in(self.spark, self._path(name))
-
     def _max_through(self, epoch: int | None):
         """Greatest event time over epochs up to ``epoch`` (all when None), in micros.
 
