@@ -185,3 +185,29 @@ def test_running_query_closes_windows_as_files_land(spark, scratch_dir):
         assert _counts(spark, table) == {("a", 0, 1)}
     finally:
         job.query.stop()
+
+
+def test_topic_landed_in_arrival_slices_equals_batch(spark, data_root, scratch_dir):
+    # the landed topic cut by arrival time into five files, each landing as its own batch
+    folder = f"{data_root}/sf0.01"
+    msgs = titles.titles_from_tables(spark, folder)
+    us = msgs.withColumn("_us", F.unix_micros("received_at"))
+    bounds = us.approxQuantile("_us", [0.2, 0.4, 0.6, 0.8], 0.0)
+    edges = [None] + bounds + [None]
+    topic, ck, table = f"{scratch_dir}/topic", f"{scratch_dir}/ck", "stream_words_sliced"
+    for lo, hi in zip(edges, edges[1:]):
+        part = us
+        if lo is not None:
+            part = part.where(F.col("_us") > lo)
+        if hi is not None:
+            part = part.where(F.col("_us") <= hi)
+        part.drop("_us").coalesce(1).write.mode("append").parquet(topic)
+        jobs.windowed_wordcount_to_table(spark, topic, table, ck, location=f"{scratch_dir}/t")
+    jobs.windowed_wordcount_to_table(spark, topic, table, ck, location=f"{scratch_dir}/t", drain=True)
+    want = titles.windowed_word_counts_on_time(msgs)
+
+    def key(r):
+        return r.word, r.window_start, r["count"]
+
+    got = spark.table(table)
+    assert collections.Counter(map(key, got.collect())) == collections.Counter(map(key, want.collect()))
