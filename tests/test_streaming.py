@@ -211,3 +211,23 @@ def test_topic_landed_in_arrival_slices_equals_batch(spark, data_root, scratch_d
 
     got = spark.table(table)
     assert collections.Counter(map(key, got.collect())) == collections.Counter(map(key, want.collect()))
+
+
+def test_landing_over_arrival_slices_keeps_first_arrival_and_counts(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.01"
+    msgs = votes.votes_from_tables(spark, folder).withColumn("_us", F.unix_micros("received_at"))
+    bounds = msgs.approxQuantile("_us", [0.33, 0.66], 0.0)
+    edges = [None] + bounds + [None]
+    topic, raw, ck = f"{scratch_dir}/topic", f"{scratch_dir}/raw", f"{scratch_dir}/ck"
+    for lo, hi in zip(edges, edges[1:]):
+        part = msgs
+        if lo is not None:
+            part = part.where(F.col("_us") > lo)
+        if hi is not None:
+            part = part.where(F.col("_us") <= hi)
+        part.drop("_us").coalesce(1).write.mode("append").parquet(topic)
+        jobs.message_stream_scan(spark, topic, raw, ck).awaitTermination()
+    got = {r.message_id: (r.received_at, r.deliveries) for r in jobs.read_landed(spark, raw).collect()}
+    want = {r.message_id: (r.received_at, r.n) for r in msgs.groupBy("message_id").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
