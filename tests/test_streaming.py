@@ -231,3 +231,19 @@ def test_landing_over_arrival_slices_keeps_first_arrival_and_counts(spark, data_
     want = {r.message_id: (r.received_at, r.n) for r in msgs.groupBy("message_id").agg(
         F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_vote_totals_accumulate_over_batches(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.01"
+    msgs = votes.votes_from_tables(spark, folder).withColumn("_us", F.unix_micros("received_at"))
+    bounds = msgs.approxQuantile("_us", [0.5], 0.0)
+    topic, totals, ck = f"{scratch_dir}/topic", f"{scratch_dir}/totals", f"{scratch_dir}/ck"
+    for cond in (F.col("_us") <= bounds[0], F.col("_us") > bounds[0]):
+        msgs.where(cond).drop("_us").coalesce(1).write.mode("append").parquet(topic)
+        jobs.vote_tally(spark, topic, totals, ck).awaitTermination()
+    got = {r.Vote: (r.votes, r.first_event_time, r.last_event_time)
+           for r in jobs.read_totals(spark, totals).collect()}
+    acc = votes.accepted_votes(votes.votes_from_tables(spark, folder))
+    want = {r.Vote: (r.n, r.lo, r.hi) for r in acc.groupBy("Vote").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect()}
+    assert got == want
