@@ -247,3 +247,33 @@ def test_vote_totals_accumulate_over_batches(spark, data_root, scratch_dir):
     want = {r.Vote: (r.n, r.lo, r.hi) for r in acc.groupBy("Vote").agg(
         F.count(F.lit(1)).alias("n"), F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect()}
     assert got == want
+
+
+def test_window_archive_over_batches_equals_batch(spark, data_root, scratch_dir):
+    import glob
+    from tallywind.functions import payload, timefmt
+    tables = f"{data_root}/sf0.001"
+    msgs = votes.votes_from_tables(spark, tables).withColumn("_us", F.unix_micros("received_at"))
+    bounds = msgs.approxQuantile("_us", [0.33, 0.66], 0.0)
+    edges = [None] + bounds + [None]
+    topic, out = f"{scratch_dir}/topic", f"{scratch_dir}/archive"
+    for lo, hi in zip(edges, edges[1:]):
+        part = msgs
+        if lo is not None:
+            part = part.where(F.col("_us") > lo)
+        if hi is not None:
+            part = part.where(F.col("_us") <= hi)
+        part.drop("_us").coalesce(1).write.mode("append").parquet(topic)
+        jobs.records_to_window_files(spark, topic, out)
+    jobs.records_to_window_files(spark, topic, out, drain=True)
+    for folder in glob.glob(f"{out}/window_key=*"):
+        assert len(glob.glob(f"{folder}/*.json")) == 1
+    parsed = _on_time_votes(spark, tables)
+    fields = payload.record_fields("value", "obj")
+    want = parsed.where(payload.archivable("reason")).select(
+        timefmt.window_key("window_start").alias("window_key"),
+        F.element_at(fields, F.lit("Number")).alias("Number"),
+        F.element_at(fields, F.lit("Vote")).alias("Vote"))
+    got = jobs.read_record_archive(spark, out).select("window_key", "Number", "Vote")
+    assert collections.Counter(tuple(r) for r in got.collect()) == \
+        collections.Counter(tuple(r) for r in want.collect())
