@@ -199,10 +199,10 @@ def vote_tally_per_window(spark: SparkSession, topic_path: str, output_path: str
     return job
 
 
-def _archive_rows(closing: DataFrame) -> DataFrame:
+def _archive_rows(parsed: DataFrame) -> DataFrame:
     """Archived vote records: text values, publish time and window start as display text,
     other keys in ``extra``; rejected payloads are left to the quarantine."""
-    p = _parsed_closing(closing).where(payload.archivable("reason"))
+    p = parsed.where(payload.archivable("reason"))
     fields = F.col("fields")
     return p.select(
         timefmt.window_key("window_start").alias("window_key"),
@@ -215,8 +215,8 @@ def _archive_rows(closing: DataFrame) -> DataFrame:
         payload.extra_fields("fields").alias("extra"))
 
 
-def _quarantine(closing: DataFrame, path: str, tag: str) -> None:
-    bad = _parsed_closing(closing).where(~payload.archivable("reason"))
+def _quarantine(parsed: DataFrame, path: str, tag: str) -> None:
+    bad = parsed.where(~payload.archivable("reason"))
     (bad.select("message_id", "event_time", "value", "reason").withColumn("emit", F.lit(tag))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("emit").parquet(path))
@@ -233,10 +233,14 @@ def records_to_window_files(spark: SparkSession, topic_path: str, output_path: s
     checkpoint = checkpoint or f"{output_path}/_checkpoint"
 
     def emit(closing: DataFrame, tag: str) -> None:
-        overwrite_partitions(_archive_rows(closing).drop("message_id"), output_path,
-                             ["window_key"], fmt="json",
-                             options={"timestampFormat": JSON_TIMESTAMP_FORMAT})
-        _quarantine(closing, f"{output_path}/_quarantine", tag)
+        parsed = _parsed_closing(closing).persist()   # read by the archive and the quarantine
+        try:
+            overwrite_partitions(_archive_rows(parsed).drop("message_id"), output_path,
+                                 ["window_key"], fmt="json",
+                                 options={"timestampFormat": JSON_TIMESTAMP_FORMAT})
+            _quarantine(parsed, f"{output_path}/_quarantine", tag)
+        finally:
+            parsed.unpersist()
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", seconds, delay_seconds, ["value"], emit)
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
@@ -259,10 +263,14 @@ def records_to_sharded_files(spark: SparkSession, topic_path: str, output_path:
     checkpoint = checkpoint or f"{output_path}/_checkpoint"
 
     def emit(closing: DataFrame, tag: str) -> None:
-        rows = _archive_rows(closing).withColumn("shard", hashing.shard_of("message_id", num_shards))
-        overwrite_partitions(rows.drop("message_id"), output_path, ["window_key", "shard"],
-                             fmt="json")
-        _quarantine(closing, f"{output_path}/_quarantine", tag)
+        parsed = _parsed_closing(closing).persist()   # read by the archive and the quarantine
+        try:
+            rows = _archive_rows(parsed).withColumn("shard", hashing.shard_of("message_id", num_shards))
+            overwrite_partitions(rows.drop("message_id"), output_path, ["window_key", "shard"],
+                                 fmt="json")
+            _quarantine(parsed, f"{output_path}/_quarantine", tag)
+        finally:
+            parsed.unpersist()
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", seconds, delay_seconds, ["value"], emit)
     stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
