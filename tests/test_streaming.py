@@ -277,3 +277,11 @@ def test_window_archive_over_batches_equals_batch(spark, data_root, scratch_dir)
     got = jobs.read_record_archive(spark, out).select("window_key", "Number", "Vote")
     assert collections.Counter(tuple(r) for r in got.collect()) == \
         collections.Counter(tuple(r) for r in want.collect())
+
+
+def test_vote_load_with_bounded_dedup_state(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.001"
+    jobs.records_to_table(spark, f"{tables}/vote_messages.parquet", "votes_horizon_case",
+                          f"{scratch_dir}/ck", location=f"{scratch_dir}/t", dedup_horizon="30 days")
+    got = spark.table("votes_horizon_case").count()
+    assert got == votes.accepted_votes(votes.votes_from_tables(spark, tables)).count()
