@@ -285,3 +285,14 @@ def test_vote_load_with_bounded_dedup_state(spark, data_root, scratch_dir):
                           f"{scratch_dir}/ck", location=f"{scratch_dir}/t", dedup_horizon="30 days")
     got = spark.table("votes_horizon_case").count()
     assert got == votes.accepted_votes(votes.votes_from_tables(spark, tables)).count()
+
+
+def test_feed_ingestion_quarantines_invalid_lines(spark, data_root, scratch_dir):
+    from tallywind.plans import feed as feed_plans
+    tables = f"{data_root}/sf0.01"
+    jobs.feed_to_table(spark, f"{tables}/feed_lines.parquet", f"{scratch_dir}/posts",
+                       f"{scratch_dir}/ck", quarantine_path=f"{scratch_dir}/invalid")
+    got = {(r.connection_id, r.line_no) for r in spark.read.parquet(f"{scratch_dir}/invalid").collect()}
+    want = {(r.connection_id, r.line_no)
+            for r in feed_plans.invalid_lines(feed_plans.feed_from_tables(spark, tables)).collect()}
+    assert got == want and got
