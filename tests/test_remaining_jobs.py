@@ -96,3 +96,12 @@ def test_language_model_held_out_accuracy(spark, data_root, scratch_dir):
     assert pred.count() == targets.count()
     assert {r.predicted_lang for r in pred.collect()} <= set(language.LANGUAGES)
     assert spark.read.text(f"{scratch_dir}/model/report").count() == 1
+
+
+def test_decode_quarantine_holds_exactly_the_undecodable(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.01"
+    msgs = titles.titles_from_tables(spark, folder)
+    decoded = titles.decode_with_quarantine(spark, msgs, f"{scratch_dir}/q")
+    bad = {r.message_id for r in decoded.where("NOT valid").collect()}
+    quarantined = [r.message_id for r in spark.read.parquet(f"{scratch_dir}/q").collect()]
+    assert bad and sorted(quarantined) == sorted(bad)
