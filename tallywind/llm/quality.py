@@ -85,7 +85,7 @@ def with_distance(rows: DataFrame, estimate: DataFrame, groups: Sequence[str]) -
 def concentrated(rows: DataFrame, estimate: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The estimate from the ``CORE`` share of each group that lies nearest to the last one."""
     scored = with_distance(rows, estimate, groups)
-    cut = scored.groupBy(*groups).agg(F.percentile_approx("d2", CORE, 1000).alias("cut"))
+    cut = stored(scored.groupBy(*groups).agg(F.percentile_approx("d2", CORE, 1000).alias("cut")), "quality-cut")
     sums = ["n", *(f"s{i}" for i in range(N)), *(f"s{i}{j}" for i, j in PAIRS)]
     own = stored(scored.join(cut, list(groups)).where("d2 <= cut").groupBy(*groups).agg(
         F.count(F.lit(1)).cast("double").alias("n"), *(F.sum(X[i]).alias(f"s{i}") for i in range(N)),
