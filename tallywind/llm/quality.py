@@ -114,7 +114,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text", groups: Sequence[str]
     stats = F.col(into)
     usable = rows.where(~base_failed(stats)).select(
         *(c.alias(k) for k, c in named.items()), *(c.alias(x) for c, x in zip(vector(stats), X)))
-    estimate = first_estimate(usable, keys)
+    estimate = stored(first_estimate(usable, keys), "quality-estimate")
     for _ in range(STEPS):
         estimate = stored(concentrated(usable, estimate, keys), "quality-estimate")
 
