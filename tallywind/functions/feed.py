@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # created_at text: weekday, month, day, time, fixed UTC offset, year.
-CREATED_AT_PATTERN = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000 ([0-9]{4})$"
+CREATED_AT_PATTERN = r"^[A-Z][a-z]{2} ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000 ([0-9]{4})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,8 +24,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_line(value: Column | str) -> Column:
-    """The line as a variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(value))
+    """The line as a variant, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the line is parsed as the first element of an
+    array whose second is a mark: text behind the value displaces it.
+    """
+    line = _col(value)
+    mark = F.xxhash64(line)
+    marked = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.transform(F.array(marked), lambda m: F.when(
+        F.try_variant_get(m, "$[1]", "bigint") == mark, F.try_variant_get(m, "$[0]", "variant")))[0]
 
 
 def type_of(doc: Column, path: str) -> Column:
@@ -46,7 +54,7 @@ def is_string(doc: Column, path: str) -> Column:
 
 def has_key(doc: Column, key: str) -> Column:
     """Top-level key present, whatever its value (JSON null included)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(F.to_json(doc)), key), F.lit(False))
+    return F.try_variant_get(doc, f"$.{key}", "variant").isNotNull()
 
 
 def is_post(doc: Column) -> Column:

@@ -32,11 +32,14 @@ REJECT_REASONS = ("invalid_utf8", "not_object", "repeated_key", "missing_field",
                   "null_field", "bad_type", "undeclared_field")
 
 # Accepted shapes of the Date text and of a textual Number.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# A key and its number with a fraction or exponent.
+_FRACTIONS = r'''((?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')\s*+:\s*+)(-?\d++(?=[.eE])[\d.eE+-]*+)'''
+
 _OUTER_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
@@ -60,13 +63,6 @@ def encode_utf8(text: Column | str) -> Column:
     return F.encode(_col(text), "UTF-8")
 
 
-def encode_record(*cols: Column | str, names: list[str] | None = None) -> Column:
-    """Serialise columns as one flat JSON object with every value as text."""
-    cs = [_col(c) for c in cols]
-    names = names or [c if isinstance(c, str) else f"c{i}" for i, c in enumerate(cols)]
-    return F.to_json(F.struct(*[c.cast("string").alias(n) for c, n in zip(cs, names)]))
-
-
 def render_batch(records: Column | str) -> Column:
     """A record or a batch (array of records) as one line of JSON text."""
     return F.to_json(_col(records))
@@ -77,23 +73,15 @@ def trim_outer_space(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), _OUTER_SPACE, "")
 
 
-def parse_payload(value: Column | str) -> Column:
-    """Parse a payload into ``struct<status, obj>`` as a single expression.
-
-    ``status`` is ``invalid_utf8``, ``not_object``, ``repeated_key`` or ``ok``; ``obj`` is
-    the object as ``map<string, variant>`` when the status is ``ok``. DataFrame jobs
-    use :func:`with_parsed_payload`, which computes the same in stages.
-    """
-    text = decode_utf8(value)
-    body = trim_outer_space(text)
-    keys = F.json_object_keys(body)
-    return _status_and_object(text, body, keys)
-
-
 def _status_and_object(text: Column, body: Column, keys: Column) -> Column:
     shaped = body.startswith("{") & body.endswith("}")
     unique = F.size(F.array_distinct(keys)) == F.size(keys)
-    obj = F.when(keys.isNotNull() & shaped & unique, F.from_json(body, "map<string,variant>"))
+    # the parser stops after the first object: a mark behind it is only found if nothing else follows
+    mark = F.xxhash64(body).cast("string")
+    marked = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,variant>>")
+    alone = F.transform(F.array(marked), lambda m: F.when(
+        (F.size(m) == 2) & (F.element_at(F.get(m, F.lit(1)), F.lit("end")).cast("string") == mark), F.get(m, F.lit(0))))[0]
+    obj = F.when(keys.isNotNull() & shaped & unique, alone)
     status = (F.when(text.isNull(), F.lit("invalid_utf8"))
               .when(keys.isNull() | ~shaped, F.lit("not_object"))
               .when(~unique, F.lit("repeated_key"))
@@ -134,13 +122,18 @@ def record_fields(value: Column | str, obj: Column | str) -> Column:
 
     Scalars come from the typed object; when a value is itself an object or array the
     payload is read once more as ``map<string, string>``, which renders nested values as
-    compact JSON in their original key order (the typed object keeps keys sorted).
+    compact JSON in their original key order (the typed object keeps keys sorted). Numbers
+    with a fraction or exponent are read as quoted text, which keeps their digits.
     """
     o = _col(obj)
     nested = F.exists(F.map_values(o), lambda v: F.schema_of_variant(v).startswith("OBJECT")
                       | F.schema_of_variant(v).startswith("ARRAY"))
-    raw = F.from_json(trim_outer_space(decode_utf8(value)), "map<string,string>")
-    return F.when(nested, raw).otherwise(text_fields(o))
+    broken = F.exists(F.map_values(o), lambda v: F.schema_of_variant(v).startswith("DECIMAL")
+                      | F.schema_of_variant(v).isin("DOUBLE", "FLOAT"))
+    body = trim_outer_space(decode_utf8(value))
+    quoted = F.regexp_replace(body, _FRACTIONS, '$1"$2"')
+    return (F.when(nested, F.from_json(body, "map<string,string>"))
+            .when(broken, F.from_json(quoted, "map<string,string>")).otherwise(text_fields(o)))
 
 
 def _type_of(obj: Column, key: str) -> Column:
@@ -169,12 +162,6 @@ def typed_number(obj: Column | str) -> Column:
             .when((t == "STRING") & txt.rlike(INTEGER_TEXT_PATTERN), txt.try_cast("bigint")))
 
 
-def typed_vote(obj: Column | str) -> Column:
-    """``Vote`` exactly as sent when it is JSON text, else NULL."""
-    obj = _col(obj)
-    return F.when(_type_of(obj, "Vote") == "STRING", _value_of(obj, "Vote").cast("string"))
-
-
 def archivable(reason: Column | str) -> Column:
     """Records kept by the archives: a parsed object whose required fields are present and
     non-null, values of any type, undeclared keys kept."""

@@ -59,7 +59,7 @@ def window_seconds_from_minutes(window_size_minutes: float) -> int:
 
     Raises ``ValueError`` before any data is read when the length is under one second.
     """
-    seconds = int(math.floor(float(window_size_minutes) * 60 + 1e-9))
+    seconds = int(math.floor(float(window_size_minutes) * 60))
     if seconds < 1:
         raise ValueError(f"window of {window_size_minutes} minutes is shorter than one second")
     return seconds

@@ -9,11 +9,9 @@ maximum of event time over the arrival order - a prefix maximum.
 A window function ordered over the whole input would put every row in one task.
 Instead the prefix is computed in parallel over ordered slices of the arrival order:
 
-1. a sample of the order keys (about 64 per slice, whatever the input size) is sorted on
-   the driver and cut into ``n`` slices of about equal size; cut points are whole
-   order keys, so a burst of arrivals at one instant is still split by the secondary
-   key. Each row's slice is a pure function of the row, so every branch of the plan
-   agrees on it;
+1. the rows are range-partitioned by the order keys, and each partition is a slice. They are
+   written with their slice to the shared work folder, so every later read agrees on it, also
+   after an executor was lost;
 2. each slice reports its maximum; the exclusive prefix over those ``n`` slice maxima is
    a table of ``n`` rows, broadcast back (its size is fixed by ``n``);
 3. within each slice a window ordered by arrival gives the running maximum over the
@@ -32,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywind.functions import timefmt
+from tallywind.session import work_path
 
 _SLICE = "_slice"
 _EV = "_ev_us"
@@ -44,41 +43,6 @@ def _ordinal(df: DataFrame, col: str) -> F.Column:
     return F.col(col).cast("long")
 
 
-def slice_of(keys: Sequence[F.Column], cuts: Sequence[tuple]) -> F.Column:
-    """Index of the slice holding the key tuple: the number of cut tuples at or below it."""
-
-    def at_or_above(cut: tuple) -> F.Column:
-        cond = None
-        for i in reversed(range(len(keys))):
-            ge = keys[i] >= F.lit(cut[i]) if i == len(keys) - 1 else keys[i] > F.lit(cut[i])
-            cond = ge if cond is None else ge | ((keys[i] == F.lit(cut[i])) & cond)
-        return cond
-
-    expr = F.lit(0)
-    for i, cut in enumerate(sorted(set(cuts))):
-        expr = F.when(at_or_above(cut), F.lit(i + 1)).otherwise(expr)
-    return expr
-
-
-def cut_points(keyed: DataFrame, names: Sequence[str], slices: int,
-               per_slice: int = 64, seed: int = 17) -> list[tuple]:
-    """``slices - 1`` cut tuples from a seeded sample of the order keys.
-
-    The sample holds about ``per_slice * slices`` rows, a bound set by configuration
-    rather than by the input, so collecting it to the driver is safe.
-    """
-    if slices <= 1:
-        return []
-    total = keyed.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, per_slice * slices / total)
-    sample = sorted(tuple(r) for r in keyed.select(*names).sample(False, fraction, seed).collect())
-    if not sample:
-        return []
-    return [sample[(i * len(sample)) // slices] for i in range(1, slices)]
-
-
 def prior_max(df: DataFrame, order: Sequence[str], event_col: str = "event_time",
               out_col: str = "prior_max", initial_us: int | None = None,
               slices: int | None = None) -> DataFrame:
@@ -100,8 +64,10 @@ def prior_max(df: DataFrame, order: Sequence[str], event_col: str = "event_time"
     base_cols = df.columns
     keyed = df.select(*base_cols, *[_ordinal(df, c).alias(n) for c, n in zip(order, names)],
                       F.unix_micros(F.col(event_col).cast("timestamp")).alias(_EV))
-    cuts = cut_points(keyed, names, slices)
-    sliced = keyed.withColumn(_SLICE, slice_of([F.col(n) for n in names], cuts))
+    path = work_path(spark, "arrival-slices")
+    (keyed.repartitionByRange(slices, *names).withColumn(_SLICE, F.spark_partition_id())
+     .write.parquet(path))
+    sliced = spark.read.parquet(path)
 
     slice_max = sliced.groupBy(_SLICE).agg(F.max(_EV).alias("_slice_max"))
     prefix = slice_max.select(
@@ -110,7 +76,7 @@ def prior_max(df: DataFrame, order: Sequence[str], event_col: str = "event_time"
             Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
 
     within = Window.partitionBy(_SLICE).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.repartitionByRange(slices, _SLICE).withColumn("_local", F.max(_EV).over(within))
+    local = sliced.withColumn("_local", F.max(_EV).over(within))
 
     joined = local.join(F.broadcast(prefix), _SLICE, "left")
     candidates = [F.col("_local"), F.col("_before")]

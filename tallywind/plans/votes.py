@@ -161,7 +161,7 @@ def rejected_votes(messages: DataFrame) -> DataFrame:
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Per reason: rejected messages, the smallest such id and distinct producers."""
     return rejects.groupBy("reason").agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("message_id").alias("messages"),
         F.min("message_id").alias("first_message_id"),
         F.count_distinct("producer").alias("producers"))
 
@@ -466,14 +466,14 @@ def vote_messages_from_events(events: DataFrame,
         timefmt.format_local_datetime(ts, millis=True).alias("Date"),
         (F.col("event_id") + 1).cast("string").alias("Number"),
         vote.alias("Vote")))
-    return rows.select(ts.cast("timestamp").alias("event_time"),
+    return rows.select("event_id", ts.cast("timestamp").alias("event_time"),
                        payload.encode_utf8(body).alias("value"))
 
 
 def publish_votes(spark: SparkSession, events: DataFrame, topic_path: str) -> DataFrame:
     """Append vote messages made from events to a topic folder; return its content."""
-    write_topic(vote_messages_from_events(events), topic_path)
-    return spark.read.parquet(topic_path)
+    write_topic(vote_messages_from_events(events), topic_path, "event_id")
+    return spark.read.parquet(topic_path).select("event_time", "value")
 
 
 def publish_votes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ All jobs compute in UTC: window bounds, hour buckets and rendered timestamps are
 defined on the UTC clock, so every entry point calls :func:`ensure_utc` first.
 
 Intermediate tables, job outputs and streaming checkpoints go under the cluster's
-shared checkpoint folder (``spark.checkpoint.dir``). A folder is only created
-here when the session has none, which is the case for local runs and tests.
+shared checkpoint folder (``spark.checkpoint.dir``). A folder is only created here for
+local sessions that have none.
 """
 
 from __future__ import annotations
@@ -52,11 +52,16 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when unset."""
+    """Return the shared checkpoint folder; a local session without one gets a temporary folder.
+
+    Raises ``ValueError`` on a cluster, whose machines would each write to a disk of their own.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tallywind-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():

@@ -7,7 +7,8 @@ days, so it is only ever used for display.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # JSON writer option: keep all six fraction digits of timestamps.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -22,7 +23,16 @@ def read_text_lines(spark: SparkSession, path: str, column: str = "line") -> Dat
     return spark.read.text(path).withColumnRenamed("value", column)
 
 
-def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Publish ``(event_time, value)`` messages to a topic folder readable as a stream."""
-    df.select("event_time", "value").write.mode(mode).parquet(path)
+def write_topic(df: DataFrame, path: str, source_id: str, mode: str = "append") -> None:
+    """Publish ``(event_time, value)`` messages to a topic folder readable as a stream.
+
+    A message's id is a hash of its source row's id, its content and, where equal rows
+    repeat, its number among them: repeats stay messages of their own, and a retry gives the
+    same ids. Messages are received when they are published.
+    """
+    same = [source_id, "event_time", "value"]
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy("event_time"))
+    (df.withColumn("copy", copy).select(
+        F.xxhash64(*same, "copy").alias("message_id"), "event_time",
+        F.col("event_time").alias("received_at"), "value").write.mode(mode).parquet(path))
 

@@ -1,8 +1,7 @@
 """Typed, append-only tables with required fields.
 
 Parquet does not enforce ``NOT NULL``, so the load checks required fields itself:
-:func:`require_fields` fails the job on the first null, and
-:func:`split_required` routes such rows to a reject set instead. Tables are
+:func:`require_fields` fails the job on the first null. Tables are
 created on first use with their declared schema; every later run appends.
 """
 
@@ -42,14 +41,6 @@ def require_fields(df: DataFrame, fields: Sequence[str], table: str = "table") -
     return df.select(*checked)
 
 
-def split_required(df: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with every required field set and the rejects."""
-    ok = F.lit(True)
-    for c in fields:
-        ok = ok & F.col(c).isNotNull()
-    return df.where(ok), df.where(~ok)
-
-
 def append_to_table(df: DataFrame, name: str, required: Sequence[str] | None = None) -> None:
     """Append rows to an existing table, by column name, checking required fields."""
     spark = df.sparkSession

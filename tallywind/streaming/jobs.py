@@ -25,6 +25,7 @@ from tallywind.functions import feed as fd
 from tallywind.functions import hashing, payload, text as txt, timefmt
 from tallywind.operators.windows import count_per_key
 from tallywind.plans import votes as vote_plans
+from tallywind.plans.feed import parsed_lines
 from tallywind.session import work_path
 from tallywind.sinks import tables as table_sink
 from tallywind.sinks.files import JSON_TIMESTAMP_FORMAT
@@ -88,8 +89,7 @@ def windowed_wordcount_to_table(spark: SparkSession, topic_path: str, output_tab
     def emit(closing: DataFrame, tag: str) -> None:
         rows = table_sink.require_fields(_title_word_counts(closing),
                                          ["word", "count", "window_start", "window_end"], output_table)
-        _dynamic_overwrite_into(rows.withColumn("emit_batch", F.lit(tag)).coalesce(
-            _emit_files(spark)), output_table)
+        _dynamic_overwrite_into(rows.withColumn("emit_batch", F.lit(tag)), output_table)
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", WORD_WINDOW_SECONDS, delay_seconds,
                          ["value"], emit)
@@ -132,15 +132,9 @@ def read_word_archive(spark: SparkSession, output_path: str) -> DataFrame:
         "word", "count", "window_start", "window_end", "window_key")
 
 
-def _emit_files(spark: SparkSession) -> int:
-    """Files per emitted batch: one per core, so emission stays parallel but small."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def _append_batch(df: DataFrame, path: str, tag: str) -> None:
     """Write one emission under ``emit_batch=<tag>``, replacing it if the batch is retried."""
-    overwrite_partitions(df.withColumn("emit_batch", F.lit(tag)).coalesce(
-        _emit_files(df.sparkSession)), path, ["emit_batch"], one_file_per_partition=False)
+    overwrite_partitions(df.withColumn("emit_batch", F.lit(tag)), path, ["emit_batch"], one_file_per_partition=False)
 
 
 def emit_on_window_close(spark: SparkSession, topic_path: str, output_path: str,
@@ -354,8 +348,7 @@ def _first_arrivals_stream(stream: DataFrame, key: str, horizon: str | None = No
 def records_to_table(spark: SparkSession, topic_path: str, output_table: str, checkpoint: str,
                      window_size_minutes: float = 0.5, quarantine_path: str | None = None,
                      location: str | None = None, available_now: bool = True,
-                     dedup_horizon: str | None = None, spread: int | None = None
-                     ) -> list[StreamingQuery]:
+                     dedup_horizon: str | None = None) -> list[StreamingQuery]:
     """Load vote messages into the typed vote table as they arrive.
 
     Each accepted message becomes one row (Date, Number, Vote, DataflowTimestamp =
@@ -367,7 +360,7 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
     seconds = timefmt.window_seconds_from_minutes(window_size_minutes)
     table_sink.create_table_if_absent(spark, output_table, table_sink.VOTE_TABLE_DDL,
                                       location=location)
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA, spread=spread)
+    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
     parsed = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon)
     rows = table_sink.require_fields(
         vote_plans.vote_rows(parsed.where(F.col("reason").isNull()), seconds),
@@ -390,8 +383,7 @@ def records_to_table(spark: SparkSession, topic_path: str, output_table: str, ch
 
 
 def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoint: str,
-               available_now: bool = True, dedup_horizon: str | None = None,
-               spread: int | None = None) -> StreamingQuery:
+               available_now: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
     """Running totals per Vote over accepted first arrivals, upserted after each batch.
 
     The totals live in the state store; every micro-batch writes a full snapshot of the
@@ -399,7 +391,7 @@ def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoin
     replaced), so a retried epoch rewrites the same snapshot. :func:`read_totals`
     returns the latest one.
     """
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA, spread=spread)
+    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
     acc = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon).where(
         F.col("reason").isNull())
     totals = acc.groupBy("Vote").agg(F.count(F.lit(1)).alias("votes"),
@@ -410,7 +402,7 @@ def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoin
         snap = f"{totals_path}/epoch={epoch_id}"
         current = _latest_snapshot(spark, totals_path, before=epoch_id)
         merged = batch if current is None else current.join(batch, "Vote", "left_anti").unionByName(batch)
-        merged.coalesce(1).write.mode("overwrite").parquet(snap)
+        merged.write.mode("overwrite").parquet(snap)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -432,8 +424,7 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame | None:
 
 def _feed_posts_stream(spark: SparkSession, feed_path: str) -> tuple[DataFrame, DataFrame]:
     lines = read_topic_stream(spark, feed_path, FEED_SCHEMA)
-    parsed = lines.where(F.length("value") > 0).withColumn("doc", fd.parse_line("value")).withColumn(
-        "kind", fd.line_kind(F.col("doc")))
+    parsed = parsed_lines(lines)
     doc = F.col("doc")
     post_rows = parsed.where(F.col("kind") == "post").select(
         fd.get_long(doc, "$.id").alias("post_id"),
@@ -549,15 +540,14 @@ def records_to_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     base = work_path(spark, "vote-load")
     name = "votes_" + _suffix(base)
     records_to_table(spark, _table_file(tables_dir, "vote_messages"), name, f"{base}/checkpoint",
-                     quarantine_path=f"{base}/quarantine", location=f"{base}/table",
-                     spread=spark.sparkContext.defaultParallelism)
+                     quarantine_path=f"{base}/quarantine", location=f"{base}/table")
     return spark.table(name).select(*vote_plans.VOTE_COLUMNS)
 
 
 def vote_tally_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "vote-tally")
     q = vote_tally(spark, _table_file(tables_dir, "vote_messages"), f"{base}/totals",
-                   f"{base}/checkpoint", spread=spark.sparkContext.defaultParallelism)
+                   f"{base}/checkpoint")
     q.awaitTermination()
     totals = read_totals(spark, f"{base}/totals")
     if totals is None:

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +55,11 @@ def epochs_in(spark: SparkSession, path: str) -> list[int]:
     return [] if df is None else [r.epoch for r in df.select("epoch").distinct().collect()]
 
 
+def _instant(micros: int) -> Column:
+    """A timestamp literal, which the Parquet reader can filter by."""
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
 class ClosingWindows:
     """Per-epoch processing of a windowed job; pass :meth:`process` to ``foreachBatch``."""
 
@@ -107,6 +112,11 @@ class ClosingWindows:
     def _watermark_us(self, max_us):
         return None if max_us is None else int(max_us) - self.delay_us
 
+    def _closed_us(self):
+        """End of the last window that a drain has closed, in micros, or None."""
+        drained = read_or_none(self.spark, self._path("drained"))
+        return None if drained is None else drained.agg(F.max("closed_us").alias("m")).first()["m"]
+
     # ------------------------------------------------------------------ epochs
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Handle one micro-batch. The batch is read several times (sample, prefix
@@ -123,6 +133,9 @@ class ClosingWindows:
         carry = self._max_through(epoch_id - 1)
         marked = first_arrivals_with_lateness(batch, self.size, self.delay, self.columns,
                                               initial_us=carry)
+        closed = self._closed_us()
+        if closed is not None:   # a window that a drain has closed stays closed
+            marked = marked.withColumn("late", F.col("late") | (F.col("window_end") <= _instant(closed)))
         (marked.withColumn("window_day", F.to_date("window_start")).withColumn("epoch", F.lit(int(epoch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day", "epoch").parquet(self._path("arrivals")))
@@ -132,7 +145,7 @@ class ClosingWindows:
             (spark.range(1).select(F.lit(int(epoch_id)).alias("epoch"),
                                    F.lit(int(new_max)).alias("max_us"))
              .write.mode("overwrite").parquet(self._path(f"maxima/epoch={epoch_id}")))
-        old_wm = self._watermark_us(carry)
+        old_wm = max([m for m in (self._watermark_us(carry), closed) if m is not None], default=None)
         new_wm = self._watermark_us(new_max)
         if new_wm is None or (old_wm is not None and new_wm <= old_wm):
             return
@@ -155,33 +168,40 @@ class ClosingWindows:
         return cond
 
     def _emit_between(self, old_wm, new_wm, through_epoch, tag: str) -> None:
-        end_us = F.unix_micros("window_end")
         cond = self._days(old_wm, new_wm)
         if old_wm is not None:
-            cond = cond & (end_us > F.lit(old_wm))
+            cond = cond & (F.col("window_end") > _instant(old_wm))
         if new_wm is not None:
-            cond = cond & (end_us <= F.lit(new_wm))
+            cond = cond & (F.col("window_end") <= _instant(new_wm))
         closing = self._staged(through_epoch).where(cond).drop("window_day", "epoch")
         self.emit(closing, tag)
 
     def drain(self) -> None:
-        """Close every window still open, as at the end of the input."""
+        """Close every window still open, as at the end of the input.
+
+        How far windows are closed is recorded once they are written. If the job resumes,
+        later arrivals for them are late; a drain that failed half-way writes them again in
+        the same place.
+        """
         if read_or_none(self.spark, self._path("arrivals")) is None:
             return
-        wm = self._watermark_us(self._max_through(None))
-        end_us = F.unix_micros("window_end")
+        ends = [m for m in (self._watermark_us(self._max_through(None)), self._closed_us()) if m is not None]
         staged = self._staged(None)
-        if wm is not None:
-            staged = staged.where(self._days(wm, None) & (end_us > F.lit(wm)))
-        self.emit(staged.drop("window_day", "epoch"), "drain")
+        if ends:
+            staged = staged.where(self._days(max(ends), None) & (F.col("window_end") > _instant(max(ends))))
+        last = staged.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
+        if last is None:
+            return
+        self.emit(staged.drop("window_day", "epoch"), f"drain-{last}")
+        (self.spark.range(1).select(F.lit(int(last)).alias("closed_us"))
+         .write.mode("append").parquet(self._path("drained")))
 
     def late_count(self) -> int:
-        """Distinct messages dropped as late so far (a redelivery counts once)."""
+        """Distinct messages dropped as late so far; a message that also arrived on time is none."""
         arrivals = read_or_none(self.spark, self._path("arrivals"))
         if arrivals is None:
             return 0
-        late = arrivals.where(F.col("late"))
-        return late.select("message_id").distinct().count()
+        return arrivals.groupBy("message_id").agg(F.bool_and("late").alias("late")).where("late").count()
 
 
 def first_per_message(closing: DataFrame) -> DataFrame:
@@ -211,9 +231,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     idempotent; with ``one_file_per_partition`` each partition is written by one task.
     """
     cols = list(partition_cols)
-    # An explicit task count keeps adaptive execution from folding a small emission of
-    # many windows into one task that would then create every file in turn.
-    writers = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    # An explicit partition count keeps adaptive execution from folding a small emission
+    # of many windows into one task that would then create every file in turn.
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = df.repartition(writers, *cols) if one_file_per_partition else df
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*cols).format(fmt))

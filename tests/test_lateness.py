@@ -103,3 +103,15 @@ def test_prior_max_on_random_arrivals(spark, seed, slices):
         e = int(ev.timestamp() * 1_000_000)
         running = e if running is None else max(running, e)
     assert got == want
+
+
+def test_running_maximum_over_two_thousand_slices(spark):
+    from tallywind.operators.watermark import prior_max
+
+    rows = [(i * 37 % 5000, i * 7919 % 100_003) for i in range(5000)]
+    df = spark.createDataFrame(rows, "n long, t long").selectExpr("n", "timestamp_seconds(t) event_time")
+    got = {r.n: r.m for r in prior_max(df, ["n"], slices=2000).selectExpr("n", "unix_seconds(prior_max) m").collect()}
+    best = None
+    for n, t in sorted(rows):
+        assert got[n] == best
+        best = t if best is None else max(best, t)
