@@ -37,8 +37,13 @@ INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# A key and its number with a fraction or exponent.
-_FRACTIONS = r'''((?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')\s*+:\s*+)(-?\d++(?=[.eE])[\d.eE+-]*+)'''
+# A text, or a number with a fraction or exponent. The parser would write such numbers anew, so
+# they are read as texts between marks (a character for private use).
+_TEXT_OR_FRACTION = r'''("(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')|(-?\d++(?=[.eE])[\d.eE+-]*+)'''
+_MARK = "\ue000"
+
+# Texts, which stay, and the white space between them.
+_SPACE_OUTSIDE_TEXT = r'''("(?:[^"\\]|\\.)*+")|\s+'''
 
 _OUTER_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
@@ -126,14 +131,18 @@ def record_fields(value: Column | str, obj: Column | str) -> Column:
     with a fraction or exponent are read as quoted text, which keeps their digits.
     """
     o = _col(obj)
-    nested = F.exists(F.map_values(o), lambda v: F.schema_of_variant(v).startswith("OBJECT")
-                      | F.schema_of_variant(v).startswith("ARRAY"))
-    broken = F.exists(F.map_values(o), lambda v: F.schema_of_variant(v).startswith("DECIMAL")
-                      | F.schema_of_variant(v).isin("DOUBLE", "FLOAT"))
+    kinds = F.transform_values(o, lambda _k, v: F.schema_of_variant(v))
+    plain = F.forall(F.map_values(kinds), lambda k: ~k.rlike("^(OBJECT|ARRAY|DECIMAL|DOUBLE|FLOAT)"))
     body = trim_outer_space(decode_utf8(value))
-    quoted = F.regexp_replace(body, _FRACTIONS, '$1"$2"')
-    return (F.when(nested, F.from_json(body, "map<string,string>"))
-            .when(broken, F.from_json(quoted, "map<string,string>")).otherwise(text_fields(o)))
+    marked = F.replace(F.regexp_replace(body, _TEXT_OR_FRACTION, f'$1"{_MARK}$2{_MARK}"'), F.lit(f'"{_MARK}{_MARK}"'), F.lit(""))
+
+    def as_text(key: Column, text: Column) -> Column:
+        kind = F.element_at(kinds, key)
+        nested = F.regexp_replace(F.regexp_replace(text, f'"{_MARK}([^{_MARK}]*){_MARK}"', "$1"), _SPACE_OUTSIDE_TEXT, "$1")
+        return (F.when(kind.rlike("^(OBJECT|ARRAY)"), nested)
+                .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.replace(text, F.lit(_MARK), F.lit(""))).otherwise(text))
+
+    return F.when(plain, text_fields(o)).otherwise(F.transform_values(F.from_json(marked, "map<string,string>"), as_text))
 
 
 def _type_of(obj: Column, key: str) -> Column:
