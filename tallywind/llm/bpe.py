@@ -24,7 +24,7 @@ from tallywind.llm.common import table
 #: What the vocabulary's texts were split by before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose words are encoded together.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 1 << 21
 #: Words that a Python worker remembers; beyond that it starts anew.
 REMEMBERED = 500_000
 
@@ -138,9 +138,6 @@ class Vocabulary:
             self.known |= {p: packed[start:end] for p, start, end in zip(parts, [0, *ends], ends)}
         return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """The vocabulary of a rank file: a base64 token and its rank in each line."""
@@ -153,7 +150,9 @@ class Codec:
     """Columns that encode texts and decode token ids with one vocabulary."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.vocabulary = spark.sparkContext.broadcast(load_vocabulary(spark, path))
+        vocabulary = load_vocabulary(spark, path)
+        self.vocabulary = spark.sparkContext.broadcast(vocabulary)
+        self.tokens = spark.sparkContext.broadcast(vocabulary.tokens)  # all that decoding needs
 
     def encode(self, text: Column) -> Column:
         """Ids of whole texts without special tokens, packed as little-endian unsigned 32-bit integers."""
@@ -175,13 +174,16 @@ class Codec:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed token ids stand for."""
-        vocabulary = self.vocabulary
+        tokens = self.tokens
+
+        def joined(ids: bytes) -> bytes:
+            return b"".join(map(tokens.value.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for at in range(0, len(batch), 256):
-                    yield pa.array([vocabulary.value.decode(i.as_py()) for i in batch[at:at + 256]], pa.binary())
+                    yield pa.array([joined(i.as_py()) for i in batch[at:at + 256]], pa.binary())
 
         return decoded(F.coalesce(ids, F.lit(b"")))
 

@@ -24,17 +24,24 @@ def line_spans(text: Column) -> Column:
     """The byte spans of a binary UTF-8 text's lines, without the line feeds; empty lines have none."""
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
-        rows = []
+        found = [np.zeros((2, 0), np.int32)]
         for text in texts:
             body = np.frombuffer(text.as_py() or b"", np.uint8)
             ends = np.append(np.flatnonzero(body == 10), len(body))
             starts = np.append(0, ends[:-1] + 1)
-            rows.append([{"start": int(a), "end": int(b)} for a, b in zip(starts, ends) if a < b])
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+            found.append(np.array([starts, ends], np.int32)[:, starts < ends])
+        starts, ends = np.concatenate(found, axis=1)
+        return lists(np.array([f.shape[1] for f in found[1:]], np.int64),
+                     pa.StructArray.from_arrays([pa.array(starts), pa.array(ends)], ["start", "end"]))
 
     return spans(text)
 
 
+def lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
 def tokens_in_spans(lengths: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """How many tokens of the given byte lengths have their middle in each of the sorted spans."""
     stops = np.cumsum(lengths)
@@ -44,19 +51,18 @@ def tokens_in_spans(lengths: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
 
 def attributed(codec: Codec, ids: Column, spans: Column) -> Column:
     """Tokens per span, in the order of ``spans``: sorted byte spans that do not overlap."""
-    vocabulary = codec.vocabulary
+    tokens = codec.tokens
 
     @F.arrow_udf("array<long>")
     def counted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sizes = np.array([len(t) for t in vocabulary.value.tokens], np.int64)
+        sizes = np.array([len(t) for t in tokens.value], np.int64)
         for packed, sections in batches:
-            rows = []
-            for own, parts in zip(packed, sections):
-                parts = parts.as_py() or []
-                rows.append(tokens_in_spans(sizes[np.frombuffer(own.as_py() or b"", "<u4")],
-                                            np.array([p["start"] for p in parts], np.int64),
-                                            np.array([p["end"] for p in parts], np.int64)).tolist())
-            yield pa.array(rows, pa.list_(pa.int64()))
+            lengths = sections.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+            starts, ends = (c.to_numpy() for c in sections.flatten().flatten())
+            stops = np.cumsum(lengths)
+            counts = [tokens_in_spans(sizes[np.frombuffer(own.as_py() or b"", "<u4")], starts[a:b], ends[a:b])
+                      for own, a, b in zip(packed, stops - lengths, stops)]
+            yield lists(lengths, pa.array(np.concatenate([np.zeros(0, np.int64), *counts])))
 
     return counted(ids, spans)
 
