@@ -145,6 +145,20 @@ def record_fields(value: Column | str, obj: Column | str) -> Column:
     return F.when(plain, text_fields(o)).otherwise(F.transform_values(F.from_json(marked, "map<string,string>"), as_text))
 
 
+def field_types(value: Column | str, obj: Column | str) -> Column:
+    """The JSON type of every key's value: string, integer, number, boolean, null, object or array.
+
+    An integer is written without fraction or exponent, however large; quoted numbers are strings.
+    """
+    def json_type(_key: Column, v: Column, text: Column) -> Column:
+        kind = F.schema_of_variant(v)
+        return (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+                .when(text.rlike(INTEGER_TEXT_PATTERN), "integer").otherwise("number"))
+
+    return F.map_zip_with(_col(obj), record_fields(value, obj), json_type)
+
+
 def _type_of(obj: Column, key: str) -> Column:
     return F.schema_of_variant(F.element_at(obj, F.lit(key)))
 

@@ -18,7 +18,6 @@ from tallywind.plans import votes
 from tallywind.session import work_path
 from tallywind.sources.tables import read_table
 
-RUNOFF_MESSAGES = "runoff_messages"
 RUNOFF_ARCHIVE = "runoff_archive"
 RECORD_KEYS = ("Date", "Number", "Vote", "DataflowTimestamp", "WindowStart")
 #: Records of one file of a compacted hour.
@@ -61,7 +60,7 @@ def window_archive_audit(messages: DataFrame, lines: DataFrame, window_size_minu
 
 
 def window_archive_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return window_archive_audit(read_table(spark, tables_dir, RUNOFF_MESSAGES),
+    return window_archive_audit(read_table(spark, tables_dir, votes.RUNOFF_MESSAGES),
                                 read_table(spark, tables_dir, RUNOFF_ARCHIVE))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tallywind.sources.tables import read_table
 from tallywind.sources.topics import first_deliveries
 
 VOTE_MESSAGES = "vote_messages"
+RUNOFF_MESSAGES = "runoff_messages"
 TITLE_MESSAGES = "title_messages"
 EVENTS = "events"
 
@@ -36,7 +38,7 @@ VOTE_COLUMNS = ["Date", "Number", "Vote", "DataflowTimestamp", "WindowStart"]
 
 # Columns of a stored table of parsed first arrivals; ``reason`` marks such a table.
 PARSED_COLUMNS = ["event_time", "received_at", "producer", "value", "status", "reason", "Date",
-                  "Number", "Vote", "fields", "any_date", "any_number"]
+                  "Number", "Vote", "fields", "any_date", "any_number", "field_types"]
 PARSED_MARKER = "reason"
 
 # Reference SQL (DuckDB) over vote_messages / title_messages, used by the tests.
@@ -103,7 +105,8 @@ def parsed_votes(messages: DataFrame,
     few typed columns rather than payload bytes, and filters on the reason stay above
     the aggregation instead of being pushed into (and repeating) the parse.
     Besides the parse outputs, ``columns`` may name ``fields`` (every key as text),
-    ``any_date`` and ``any_number`` (the typed Date and Number whatever the reason).
+    ``field_types`` (every key's JSON type), ``any_date`` and ``any_number`` (the typed
+    Date and Number whatever the reason).
     """
     if PARSED_MARKER in messages.columns:
         # already parsed first arrivals (see store_parsed_votes): no parse, no shuffle
@@ -113,6 +116,7 @@ def parsed_votes(messages: DataFrame,
         "fields": F.when(F.col("status") == "ok", payload.record_fields("value", "obj")),
         "any_date": payload.typed_date("obj"),
         "any_number": payload.typed_number("obj"),
+        "field_types": F.when(F.col("status") == "ok", payload.field_types("value", "obj")),
     }
     wanted = [c for c in columns if c in extra]
     p = p.select(*p.columns, *[extra[c].alias(c) for c in wanted]).drop("obj")
@@ -151,6 +155,32 @@ def conform_schema_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return conform_schema(votes_from_tables(spark, tables_dir))
 
 
+def payload_field_profile(topics: dict[str, DataFrame]) -> DataFrame:
+    """Per topic, payload field and JSON type: messages, their share, producers, first and last time.
+
+    Shows what producers send before the typed table rejects it. Shares are of all messages of the
+    topic that hold one JSON object; other messages are skipped.
+    """
+    columns = ["event_time", "producer", "field_types"]
+    read = reduce(DataFrame.union, (parsed_votes(messages, columns).select(F.lit(topic).alias("topic"), *columns)
+                                    for topic, messages in topics.items())).where("field_types is not null")
+    # one more entry, without a field, counts the message itself
+    no_field = F.lit(None).cast("string")
+    entries = F.concat(F.map_entries("field_types"), F.array(F.struct(no_field.alias("key"), no_field.alias("value"))))
+    counted = read.select("topic", "event_time", "producer", F.explode(entries).alias("entry")).groupBy(
+        "topic", F.col("entry.key").alias("field"), F.col("entry.value").alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("producer").alias("producers"),
+        F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy("topic"))
+    return counted.withColumn("share", F.col("messages") / total).where("field is not null").select(
+        "topic", "field", "json_type", "messages", "share", "producers", "first_event_time", "last_event_time")
+
+
+def payload_field_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload_field_profile({"vote": votes_from_tables(spark, tables_dir),
+                                  "runoff": read_table(spark, tables_dir, RUNOFF_MESSAGES)})
+
+
 def rejected_votes(messages: DataFrame) -> DataFrame:
     """Quarantine rows: every rejected message with its payload and reason."""
     p = parsed_votes(messages, ["event_time", "producer", "value", "reason"])

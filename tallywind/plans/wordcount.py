@@ -66,6 +66,16 @@ FROM (SELECT file_path, unnest(regexp_extract_all(value, '[\p{L}\p{N}_'']+')) AS
 GROUP BY file_path, t
 """
 
+DISTINCTIVE_WORDS_SQL = r"""
+WITH counts AS (SELECT file_path, t AS word, count(*) AS count
+                FROM (SELECT file_path, unnest(regexp_extract_all(value, '[\p{L}\p{N}_'']+')) AS t FROM text_lines)
+                GROUP BY file_path, t),
+     spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word),
+     every AS (SELECT count(*) AS n FROM (SELECT DISTINCT file_path FROM text_lines))
+SELECT file_path, word, count, files, count * ln(n / files) AS score
+FROM counts JOIN spread USING (word), every
+"""
+
 TOP_100_WORDS_SQL = r"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM (SELECT t AS word, CAST(count(*) AS BIGINT) AS count
@@ -192,6 +202,23 @@ def word_counts_per_file_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return word_counts_per_file(lines_from_tables(spark, tables_dir, ("file_path", "value")))
 
 
+def distinctive_words_per_file(lines: DataFrame) -> DataFrame:
+    """Per (file_path, word): ``count``, the number of ``files`` with the word, and ``score``.
+
+    The score is the count times the logarithm of all files over those with the word, so a word
+    that every file has scores 0. Files without words count as files.
+    """
+    counts = word_counts_per_file(lines)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    every = lines.select("file_path").distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.join(spread, "word").select(
+        "file_path", "word", "count", "files", (F.col("count") * F.log(every / F.col("files"))).alias("score"))
+
+
+def distinctive_words_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinctive_words_per_file(lines_from_tables(spark, tables_dir, ("file_path", "value")))
+
+
 def file_stats(lines: DataFrame) -> DataFrame:
     """Per-file inventory: lines, blank lines, tokens, longest line and last line number."""
     return lines.groupBy("file_path").agg(
