@@ -18,3 +18,58 @@ def test_notices_and_nearest_directory(spark):
         "z/deep/file": (None, "GPL-3.0", ""), "top": (None, "GPL-3.0", ""), "a/b/NOTICE": (None, "MIT", "a"),
         "a/licensed.md": (None, "MIT", "a"), None: (None, "GPL-3.0", "")}
     assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
+#: Usual wordings of real licences; the holders and years are made up for the test.
+USUAL = {
+    "SPDX-License-Identifier: MIT": "MIT",
+    "// SPDX-License-Identifier: (GPL-2.0-only OR Zlib) */": "(GPL-2.0-only OR Zlib)",
+    "MIT License": "MIT",
+    "GNU GENERAL PUBLIC LICENSE": "GPL",
+    "Apache License": "Apache",
+    "GNU General Public License, version 2.": "GPL-2.0",
+    "Licensed under the GPLv2": "GPL-2.0",
+    "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+    "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+    "Licensed under the Zlib License": None,
+    "The licence of the driver was renewed after the test": None,
+    "Copyright (c) 2001 Ann Other\nAll rights reserved.\n\nLicensed under the BSD 3-Clause License": "BSD-3-Clause",
+    """/*
+ * Copyright 2011 Ann Other
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */
+int main() {}""": "Apache-2.0",
+    """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+import os""": "GPL-2.0",
+    """# Copyright (c) 2011 Ann Other
+#
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+# copies of the Software, and to permit persons to whom the Software is
+# furnished to do so, subject to the following conditions:
+import os""": "MIT",
+}
+
+
+def test_usual_wordings(spark):
+    rows = [(f"{i}/file", text) for i, text in enumerate(USUAL)]
+    rows += [("plain", "\n".join(f"some plain line {i} of the text and its words" for i in range(500)))]
+    got = {r.path: r.own for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {text: got[f"{i}/file"] for i, text in enumerate(USUAL)} == USUAL
+
+
+def test_whole_licence_files(spark):
+    """Full texts name their licence with and without their first lines, and their directory inherits it."""
+    full = licenses.license_texts()
+    rows = [(f"{name}/{part}/LICENSE", text if part == "all" else "\n".join(text.split("\n")[8:]))
+            for name, text in full.items() for part in ("all", "rest") if part == "all" or len(text) > 5000]
+    rows += [(f"{name}/all/src/code.py", "plain") for name in full]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: path.split("/")[0] for path, _ in rows}
