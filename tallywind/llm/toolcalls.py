@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywind.llm.common import stored
@@ -41,63 +41,105 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def exchange(call: str, result: str | None, schemas: Mapping[str, Mapping]) -> tuple[str, str | None]:
-    """The canonical JSON of a call with its result, and what is wrong with the call."""
-    body = json.loads(call)
+def exchange(role: str, text: str | None, linked: bool, result: str | None, schemas: Mapping[str, Mapping]) -> tuple[str, str | None]:
+    """The canonical JSON of a call with its result, and what is wrong with the call; other messages as role and text."""
+    plain = canonical({"role": role, "text": text})
+    if role not in ("call", "tool"):
+        return plain, None
+    try:
+        body = json.loads(text or "")
+    except (ValueError, RecursionError):
+        return plain, "not JSON"
+    if not isinstance(body, dict):
+        return plain, "not an object"
+    if not linked:
+        return plain, "no id"
+    if role == "tool":
+        return plain, None
     name, arguments = body.get("name"), body.get("arguments")
     fault = problem(arguments, schemas[name]) if isinstance(name, str) and name in schemas else "unknown tool"
-    return canonical({"id": body["id"], "name": name, "arguments": arguments, "result": result}), fault
+    return canonical({"id": body.get("id"), "name": name, "arguments": arguments, "result": result}), fault
 
 
-def serialised(call: Column, result: Column, schemas: Mapping[str, Mapping]) -> Column:
+def serialised(role: Column, text: Column, linked: Column, result: Column, schemas: Mapping[str, Mapping]) -> Column:
     @F.arrow_udf("json string, problem string")
-    def lines(calls: pa.Array, results: pa.Array) -> pa.Array:
-        rows = []
-        for c, r in zip(calls.to_pylist(), results.to_pylist()):
-            text, fault = exchange(c, r, schemas)
-            rows.append({"json": text, "problem": fault})
-        return pa.array(rows, pa.struct([("json", pa.string()), ("problem", pa.string())]))
+    def lines(*columns: pa.Array) -> pa.Array:
+        rows = [exchange(*values, schemas) for values in zip(*(c.to_pylist() for c in columns))]
+        return pa.array([{"json": line, "problem": fault} for line, fault in rows],
+                        pa.struct([("json", pa.string()), ("problem", pa.string())]))
 
-    return lines(call, result)
+    return lines(role, text, linked, result)
+
+
+#: A call: its conversation, its id and which use of the id it is.
+CALL = ["conv_id", "call_id", "use"]
+
+
+def needed_calls(calls: DataFrame) -> DataFrame:
+    """``CALL`` and the calls it needs as ``needed`` and ``needed_use``.
+
+    An id that was used several times stands for its first call and for the last one before the call that needs it.
+    """
+    none = F.lit(None)
+    wants = calls.select("conv_id", F.explode(F.array_distinct("body.after")).alias("id"), "turn", F.struct("call_id", "use").alias("by"))
+    both = wants.where("id is not null").unionByName(calls.select(
+        "conv_id", F.col("call_id").alias("id"), "turn", none.cast("struct<call_id:string,use:long>").alias("by")))
+    same = Window.partitionBy("conv_id", "id")
+    made = F.col("by").isNull().cast("long")
+    earlier = F.coalesce(F.sum(made).over(same.orderBy("turn", made).rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    return both.select("conv_id", "id", "by", earlier.alias("earlier"), F.sum(made).over(same).alias("uses")).where(
+        "by is not null and uses > 0").select("conv_id", "by.call_id", "by.use", F.col("id").alias("needed"), F.explode(
+            F.array_distinct(F.array(F.lit(1).cast("long"), F.greatest("earlier", F.lit(1))))).alias("needed_use"))
 
 
 def levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, level)``: 0 for calls that need no other, else one more than the highest needed.
+    """``CALL`` and ``level``: 0 for calls that need no other, else one more than the highest needed.
 
     Calls that wait for each other in a circle, or for such calls, have no level. There is a pass for each level.
     """
-    placed = stored(calls.join(needs, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)), "call-levels")
+    placed = stored(calls.join(needs, CALL, "left_anti").withColumn("level", F.lit(0)), "call-levels")
     done, level = placed, 0
     while placed.limit(1).count():
         level += 1
-        open_ = needs.join(done.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_anti")
-        ready = needs.select("conv_id", "call_id").distinct().join(open_, ["conv_id", "call_id"], "left_anti")
-        placed = stored(ready.join(done, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(level)), "call-levels")
+        open_ = needs.join(done.select("conv_id", F.col("call_id").alias("needed"), F.col("use").alias("needed_use")),
+                           ["conv_id", "needed", "needed_use"], "left_anti")
+        ready = needs.select(*CALL).distinct().join(open_, CALL, "left_anti")
+        placed = stored(ready.join(done, CALL, "left_anti").withColumn("level", F.lit(level)), "call-levels")
         done = done.union(placed)
     return done
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """One row per tool call: ``conv_id``, ``call_id``, ``turn``, ``level``, ``result_turn``, ``json`` and ``problem``.
+    """``conv_id``, ``call_id``, ``turn``, ``level``, ``result_turn``, ``json`` and ``problem`` of every message.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. The text of role ``call`` is a JSON
     object with ``id``, ``name``, ``arguments`` and optionally ``after``, the ids of calls it needs;
-    that of role ``tool`` has ``call_id`` and ``content``. Calls in the order of ``level``, then
-    ``turn``, follow all they need. Of calls, or results, that repeat an id within a conversation the
-    earliest counts. Needs that name no call are ignored. Texts that are no such object, and
-    messages without a conversation, are left out; a call without a result has a null one.
+    that of role ``tool`` has ``call_id`` and ``content``. A result belongs to the last call before it
+    with its id, and the first result of a call is part of the call's row. Every other message has a
+    row of its own, with its role and text as ``json``. Calls in the order of ``level``, then
+    ``turn``, follow all they need; needs that name no call are ignored.
+
+    ``problem`` says what is wrong: faults of the arguments, texts that are no JSON object or lack
+    an id, calls that repeat an id or wait for themselves, results without a call or beyond the
+    first, and calls and results without a conversation.
     """
     shape = "id string, call_id string, content string, after array<string>"
-    read = messages.where("conv_id is not null and role in ('call', 'tool')").withColumn("body", F.from_json("text", shape))
-    first = F.min(F.struct("turn", "text", "body"))
-    calls = stored(read.where("role = 'call' and body.id is not null").groupBy("conv_id", F.col("body.id").alias("call_id")).agg(
-        first.alias("call")), "tool-calls")
-    results = read.where("role = 'tool' and body.call_id is not null").groupBy("conv_id", "body.call_id").agg(
-        F.min(F.struct("turn", "body.content")).alias("result"))
-    names = calls.select("conv_id", "call_id")
-    needs = stored(calls.select("conv_id", "call_id", F.explode("call.body.after").alias("needed")).distinct().join(
-        names.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi"), "call-needs")
-    linked = calls.join(results, ["conv_id", "call_id"], "left").join(levels(names, needs), ["conv_id", "call_id"], "left")
-    return linked.withColumn("line", serialised(F.col("call.text"), F.col("result.content"), schemas)).select(
-        "conv_id", "call_id", "call.turn", "level", F.col("result.turn").alias("result_turn"), "line.json",
-        F.coalesce("line.problem", F.when(F.col("level").isNull(), "waits for itself")).alias("problem"))
+    tools = F.coalesce(F.col("role").isin("call", "tool"), F.lit(False))
+    read = messages.select("conv_id", "turn", "role", "text", F.when(tools, F.from_json("text", shape)).alias("body")).withColumn(
+        "call_id", F.when(F.col("role") == "call", F.col("body.id")).otherwise(F.col("body.call_id")))
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    in_turn = Window.partitionBy("conv_id", "call_id").orderBy("turn", "role", "text")
+    keyed = stored(read.where(known).withColumn("use", F.sum((F.col("role") == "call").cast("long")).over(
+        in_turn.rowsBetween(Window.unboundedPreceding, 0))), "tool-messages")
+    calls = keyed.where("role = 'call'")
+    results = keyed.where("role = 'tool'").withColumn("nth", F.row_number().over(Window.partitionBy(*CALL).orderBy("turn", "text")))
+    needs = stored(needed_calls(calls), "call-needs")
+    first = results.where("use > 0 and nth = 1").select(*CALL, F.col("turn").alias("result_turn"), F.col("body.content").alias("result"))
+    linked = calls.join(first, CALL, "left").join(levels(calls.select(*CALL), needs), CALL, "left").withColumn(
+        "fault", F.when(F.col("use") > 1, "repeated id").when(F.col("level").isNull(), "waits for itself"))
+    apart = results.where("use = 0 or nth > 1").withColumn(
+        "fault", F.when(F.col("use") == 0, "no such call").otherwise("repeated result"))
+    others = read.where(~known).withColumn("fault", F.when(tools & F.col("conv_id").isNull(), "no conversation"))
+    rows = linked.unionByName(apart, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)
+    return rows.withColumn("line", serialised(F.col("role"), F.col("text"), F.col("call_id").isNotNull(), F.col("result"), schemas)).select(
+        "conv_id", "call_id", "turn", "level", "result_turn", "line.json", F.coalesce("line.problem", "fault").alias("problem"))

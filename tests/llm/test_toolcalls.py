@@ -23,7 +23,9 @@ def test_calls_are_linked_ordered_and_checked(spark):
             (2, 1, "call", call("add", {"a": 1}, "w", ["x"])), (2, 2, "call", "not json"), (2, 3, "call", None),
             (None, 0, "call", call("add", {"a": 1}, "x"))]
     messages = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn long, role string, text string, level int")
-    got = {(r.conv_id, r.call_id): r for r in toolcalls.link_tool_calls(messages, SCHEMAS).collect()}
+    found = toolcalls.link_tool_calls(messages, SCHEMAS).collect()
+    apart = {(1, 0), (1, 4), (1, 5), (2, 2), (2, 3), (None, 0)}  # messages beside the first calls and their results
+    got = {(r.conv_id, r.call_id): r for r in found if (r.conv_id, r.turn) not in apart}
     assert {k: (r.turn, r.level, r.result_turn, r.problem) for k, r in got.items()} == {
         (1, "x"): (1, 1, 3, None), (1, "y"): (2, 0, None, "arguments.parts[1] is not of type number"),
         (1, "p"): (6, 2, None, "arguments.a is not of type integer"), (2, "x"): (0, None, None, "unknown tool"),
@@ -32,6 +34,24 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert toolcalls.link_tool_calls(messages.limit(0), SCHEMAS).count() == 0
 
 
+def test_every_message_is_in_the_result(spark):
+    # made-up turns: ids that start again, broken texts and results that belong to no call
+    rows = [(1, 0, "system", "be kind"), (1, 1, "call", call("add", {"a": 1}, "x")), (1, 2, "tool", '{"call_id": "x", "content": "one"}'),
+            (1, 3, "call", call("add", {"a": 2}, "x")), (1, 4, "tool", '{"call_id": "x", "content": "two"}'),
+            (1, 5, "tool", '{"call_id": "x", "content": "three"}'), (1, 6, "call", "{'id': 'y'}"), (1, 7, "call", "{broken"),
+            (1, 8, "tool", '{"call_id": "z", "content": "lost"}'), (1, 9, "call", "{}"), (1, 10, None, None),
+            (1, 11, "call", call("add", {"a": 3}, "w", ["x"])), (None, 12, "call", call("add", {"a": 1}, "x")), (None, 13, "user", "hi")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.turn: r for r in toolcalls.link_tool_calls(messages, SCHEMAS).collect()}
+    assert {t: (r.call_id, r.level, r.result_turn, r.problem) for t, r in got.items()} == {
+        0: (None, None, None, None), 1: ("x", 0, 2, None), 3: ("x", 0, 4, "repeated id"), 5: ("x", None, None, "repeated result"),
+        6: ("y", 0, None, "not JSON"), 7: (None, None, None, "not JSON"), 8: ("z", None, None, "no such call"),
+        9: (None, None, None, "no id"), 10: (None, None, None, None), 11: ("w", 1, None, None),
+        12: ("x", None, None, "no conversation"), 13: (None, None, None, None)}
+    assert json.loads(got[3].json)["result"] == "two"
+    assert {t: json.loads(got[t].json)["text"] for t in (0, 5, 7, 8, 13)} == {t: rows[t][3] for t in (0, 5, 7, 8, 13)}
+
+
 def test_schema_faults():
     schema = SCHEMAS["add"]
     assert toolcalls.problem({}, schema) == "arguments lacks a"
