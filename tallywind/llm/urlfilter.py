@@ -20,7 +20,8 @@ RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example
 #: Hosts of absolute links in a page.
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-STEPS = 8
+#: Scores are final once a step changes them by no more than this in sum.
+TOLERANCE = 1e-9
 
 
 def ascii_lower(text: Column) -> Column:
@@ -58,14 +59,23 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("pages") / F.col("total")).alias("share"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(kind, host, score)`` after ``STEPS`` steps from the ``seeds`` of the same columns."""
-    scores = seeds
-    for _ in range(STEPS):
+def summed(scores: DataFrame) -> float:
+    return scores.agg(F.sum("score")).first()[0] or 0.0
+
+
+def spread(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """``(kind, host, score)``, converged, from the ``seeds`` of the same columns.
+
+    From the seeds' own part on, scores only grow, so the growth of their sum is the summed change.
+    """
+    kept = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
+    scores, total, change = kept, summed(kept), tolerance + 1
+    while change > tolerance:
         passed = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["source"])).select(
             edges["kind"], F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        kept = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
         scores = stored(kept.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
+        before, total = total, summed(scores)
+        change = total - before
     return scores
 
 

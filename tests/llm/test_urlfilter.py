@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from tallywind.llm import urlfilter
 
 
@@ -37,15 +39,25 @@ def test_links_spread_trust_and_distrust(spark):
     assert urlfilter.judge_urls(pages.limit(0)).count() == 0
 
 
-def test_scores_equal_a_plain_power_iteration(spark):
-    """An invented graph of five hosts."""
+def test_far_trust_does_not_outweigh_near_distrust(spark):
+    """An invented chain of nine links from a trusted host to a blocked one."""
+    hosts = ["good.com", *(f"h{i}.org" for i in range(1, 9)), "bad.net"]
+    rows = [(f"http://{h}/es/", f'<a href="http://{to}/">made up for this test</a>') for h, to in zip(hosts, [*hosts[1:], "bad.net"])]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in urlfilter.judge_urls(pages).collect()}
+    assert got == {h: "allow" if i < 5 else "block" for i, h in enumerate(hosts)}
+
+
+def test_scores_solve_the_equations(spark):
+    """Invented graphs: five hosts with circles, and a chain of twelve."""
     links = {"a": {"b": 2, "c": 1}, "b": {"c": 1}, "c": {"a": 1, "d": 3}, "e": {"a": 1}}
+    links |= {f"n{i}": {f"n{i + 1}": 1} for i in range(12)}
+    start = {"a": 0.4, "e": 0.4, "n0": 0.2}
     edges = spark.createDataFrame([("trust", s, t, n / sum(to.values())) for s, to in links.items() for t, n in to.items()],
                                   "kind string, source string, target string, share double")
-    seeds = spark.createDataFrame([("trust", "a", 0.5), ("trust", "e", 0.5)], "kind string, host string, score double")
-    score = start = {"a": 0.5, "e": 0.5}
-    for _ in range(urlfilter.STEPS):
-        score = {h: 0.15 * start.get(h, 0) + 0.85 * sum(score.get(s, 0) * to.get(h, 0) / sum(to.values())
-                                                         for s, to in links.items()) for h in "abcde"}
-    got = {r.host: r.score for r in urlfilter.spread(seeds, edges).collect()}
-    assert all(abs(got.get(h, 0) - score[h]) < 1e-12 for h in "abcde")
+    seeds = spark.createDataFrame([("trust", h, s) for h, s in start.items()], "kind string, host string, score double")
+    hosts = sorted({*links, *(t for to in links.values() for t in to)})
+    passed = np.array([[links.get(s, {}).get(t, 0) / sum(links.get(s, {0: 1}).values()) for s in hosts] for t in hosts])
+    wanted = np.linalg.solve(np.eye(len(hosts)) - 0.85 * passed, [0.15 * start.get(h, 0) for h in hosts])
+    got = {r.host: r.score for r in urlfilter.spread(seeds, edges, tolerance=1e-13).collect()}
+    assert all(abs(got.get(h, 0) - score) < 1e-12 for h, score in zip(hosts, wanted))
