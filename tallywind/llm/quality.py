@@ -28,7 +28,8 @@ CONSISTENCY = 1.487
 CUTOFF = 33.4
 #: Smallest standard deviation that counts, by dimension of :func:`vector`; most documents have no
 #: symbol, repeated line or repeated words at all, so the estimates alone would reject any that has.
-FLOORS = (0.05, 0.03, 0.2, 0.2)
+#: With the last two, texts with a third of their lines repeated stay, and those of mostly repeated lines go.
+FLOORS = (0.05, 0.03, 0.13, 0.17)
 #: Weight, in documents, of the language's estimate in that of each of its sources.
 PRIOR = 50
 STEPS = 4
