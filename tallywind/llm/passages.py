@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallywind.llm.common import stored, table, unused_name
+from tallywind.llm.common import stored, table
 
 #: Words in the runs that anchors are chosen from; half of the shortest allowed window.
 SEED = 12
@@ -86,7 +87,7 @@ class Windows:
     def __init__(self, texts: list[bytes], window: int):
         words = [t.split() for t in texts]  # of bytes: splits at ASCII white space
         self.lengths = np.array([len(w) for w in words], np.int64)
-        hashes = np.fromiter((KNOWN[w] for text in words for w in text), np.uint64, int(self.lengths.sum()))
+        hashes = np.fromiter(map(KNOWN.__getitem__, chain.from_iterable(words)), np.uint64, int(self.lengths.sum()))
         self.ends = np.cumsum(self.lengths)
         self.places = np.zeros(0, np.int64)
         self.anchors = self.hashes = np.zeros(0, np.uint64)
@@ -199,9 +200,7 @@ def repeated_passages(docs: DataFrame, window: int, text: str = "text", into: st
     if window < 2 * SEED:
         raise ValueError(f"a window is at least {2 * SEED} words")
     source = docs.drop(into)
-    body = unused_name(source, "body")
-    source = source.withColumn(body, F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    packed = stored(blocks(source, body), "passage-blocks")
+    packed = stored(blocks(source, text), "passage-blocks")
     size = packed.agg(F.sum("size")).first()[0] or 0
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = max(spread, -(-size // SHARE_BYTES))
@@ -209,18 +208,18 @@ def repeated_passages(docs: DataFrame, window: int, text: str = "text", into: st
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch.column("block"), batch.column("body")):
-                own = Windows(texts_of(rows_of(rows.as_buffer()), body), window)
+                own = Windows(texts_of(rows_of(rows.as_buffer()), text), window)
                 yield pa.record_batch({"block": pa.array([block.as_py()]), "hashes": lists([np.unique(own.anchors)])})
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows, seeds in zip(batch.column("block"), batch.column("body"), batch.column("hashes")):
-                own = Windows(texts_of(rows_of(rows.as_buffer()), body), window)
+                own = Windows(texts_of(rows_of(rows.as_buffer()), text), window)
                 near = np.isin(own.anchors, seeds.values.to_numpy().view(np.uint64))
                 yield pa.record_batch({"block": pa.array([block.as_py()]), "hashes": lists([np.unique(own.hashes[near])])})
 
     span = "struct<start: int, end: int>"
-    schema = source.drop(body).limit(0).withColumn(into, F.lit(None).cast(
+    schema = source.limit(0).withColumn(into, F.lit(None).cast(
         f"struct<n_words: long, spans: array<{span}>, rest: string>")).schema
     arrow = to_arrow_schema(schema)
 
@@ -228,15 +227,15 @@ def repeated_passages(docs: DataFrame, window: int, text: str = "text", into: st
         for batch in batches:
             for rows, elsewhere in zip(batch.column("body"), batch.column("hashes")):
                 rows = rows_of(rows.as_buffer())
-                texts = texts_of(rows, body)
+                texts = texts_of(rows, text)
                 own = Windows(texts, window)
                 _, number, count = np.unique(own.hashes, return_inverse=True, return_counts=True)
                 repeated = count[number] > 1
                 if elsewhere.is_valid:
                     repeated |= np.isin(own.hashes, elsewhere.values.to_numpy().view(np.uint64))
                 found = []
-                for source_text, spans in zip(texts, own.covered(repeated, window)):
-                    words = source_text.split()
+                for body, spans in zip(texts, own.covered(repeated, window)):
+                    words = body.split()
                     n_words = len(words)
                     for start, end in reversed(spans):
                         del words[start:end]
