@@ -29,11 +29,11 @@ from tallywind.llm.common import stored, table
 #: Words in the runs that anchors are chosen from; half of the shortest allowed window.
 SEED = 12
 #: Bytes of text in a block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Bytes of text for each share of the hashes, which one task compares in memory.
 SHARE_BYTES = 32 << 20
 #: Distinct words whose hashes a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 BLOCKS = "block string, size long, body binary"
