@@ -21,6 +21,7 @@ from tallywind.operators.quantiles import log_bucket_quantiles
 from tallywind.operators.windows import assign_window, count_per_key
 from tallywind.session import work_path
 from tallywind.sinks import tables as table_sink
+from tallywind.sinks.versions import PART, VersionedTables, day_part
 from tallywind.sinks.files import write_topic
 from tallywind.sources.tables import read_table
 from tallywind.sources.topics import first_deliveries
@@ -511,45 +512,44 @@ def publish_votes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return publish_votes(spark, events, work_path(spark, "vote-topic"))
 
 
+def vote_table(spark: SparkSession, table: str, location: str | None = None) -> VersionedTables:
+    """The vote table and the ids of all messages that were loaded into it or rejected, by day.
+
+    Loads and backfills change both in one step. Without ``location`` they lie in the warehouse. The
+    catalog name ``table`` shows the current rows once ``publish`` was called.
+    """
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}"
+    return VersionedTables(spark, location, {"votes": table_sink.VOTE_TABLE_DDL, "message_ids": "message_id BIGINT"})
+
+
 def records_table_backfill(spark: SparkSession, messages: DataFrame, table: str,
                            start: dt.datetime, end: dt.datetime,
                            window_size_minutes: float = DEFAULT_WINDOW_MINUTES,
                            location: str | None = None) -> DataFrame:
     """Rebuild the vote table rows with publish time in ``[start, end)``.
 
-    The table is partitioned by the UTC date of ``DataflowTimestamp``. For every date
-    the range touches, stored rows outside the range are kept, the range is recomputed
-    from the landed messages, and those dates are overwritten in one dynamic partition
-    overwrite. Other dates are not written. A rerun writes the same rows. A date that
-    would end up with no rows at all is not rewritten (an overwrite needs rows); since
-    landed messages do not change, a rerun never produces such a date.
+    Works on a table that the streaming load keeps as well as on a new one. For every day the range
+    touches, stored rows outside the range are kept and the range is recomputed from the landed
+    messages; all of these days are replaced in one commit, also those that end up empty. Other days
+    are not read. The messages count as loaded, so a load that resumes adds none of them again.
+    A rerun gives the same rows.
     """
     seconds = timefmt.window_seconds_from_minutes(window_size_minutes)
-    table_sink.create_table_if_absent(
-        spark, table, table_sink.VOTE_TABLE_DDL + ", event_date DATE", location=location,
-        partitioned_by=["event_date"])
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    tables = vote_table(spark, table, location)
+    landed = parsed_votes(messages.where((F.col("event_time") >= lo) & (F.col("event_time") < hi)),
+                          ["event_time", "reason", "Date", "Number", "Vote"])
+    fresh = vote_rows(landed.where(F.col("reason").isNull()), seconds)
+    bounds = spark.range(1).select(day_part(lo), day_part(F.timestamp_micros(F.unix_micros(hi) - 1))).first()
+    days = {name: [p for p in tables.parts(name) if bounds[0] <= p <= bounds[1]] for name in tables.schemas}
     in_range = (F.col("DataflowTimestamp") >= lo) & (F.col("DataflowTimestamp") < hi)
-    fresh = vote_rows(accepted_votes(messages.where((F.col("event_time") >= lo) &
-                                                    (F.col("event_time") < hi))), seconds)
-    fresh = fresh.withColumn("event_date", F.to_date("DataflowTimestamp"))
-    # every date the range touches, from the range itself (at most one per day of range)
-    first_day = start.astimezone(dt.timezone.utc).date() if start.tzinfo else start.date()
-    last_day = ((end.astimezone(dt.timezone.utc) if end.tzinfo else end)
-                - dt.timedelta(microseconds=1)).date()
-    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    stored = spark.table(table).where(F.col("event_date").isin(days))
-    kept = stored.where(~in_range)
-    rebuilt = kept.select(*VOTE_COLUMNS, "event_date").unionByName(
-        fresh.select(*VOTE_COLUMNS, "event_date")).checkpoint(eager=True)
-    checked = table_sink.require_fields(rebuilt, VOTE_COLUMNS, table)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        checked.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(table)
+    rows = tables.read("votes", days["votes"]).where(~in_range).unionByName(fresh.select(*VOTE_COLUMNS))
+    rows = table_sink.require_fields(rows, VOTE_COLUMNS, table)
+    ids = landed.join(tables.read("message_ids", days["message_ids"]), "message_id", "left_anti")
+    tables.commit({"votes": rows.withColumn(PART, day_part(F.col("DataflowTimestamp"))),
+                   "message_ids": ids.withColumn(PART, day_part(F.col("event_time")))},
+                  dropped={"votes": days["votes"]})
+    tables.publish("votes", table)
     return spark.table(table).where(in_range).select(*VOTE_COLUMNS)
 
 

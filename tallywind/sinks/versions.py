@@ -21,7 +21,7 @@ from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FAN_IN = 8
@@ -31,6 +31,11 @@ LIST = ("pieces ARRAY<STRUCT<table_name: STRING, part: STRING, folder: STRING, l
         "facts MAP<STRING, BIGINT>")
 
 
+def day_part(time: Column) -> Column:
+    """The part of a row by the UTC day of ``time``; rows without a time share one part."""
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("none"))
+
+
 class Piece(NamedTuple):
     table: str
     part: str
@@ -123,6 +128,16 @@ class VersionedTables:
          .write.parquet(f"{self.path}/lists/{self.number + 1}"))
         self.number, self.pieces, self.facts = self.number + 1, pieces, facts
 
+    def unseen(self, rows: DataFrame, table: str, key: str) -> DataFrame:
+        """The ``rows`` whose ``key`` is not in the table yet; nulls count as equal.
+
+        A repeat must carry the same part as the row it repeats: only the parts of ``rows`` are read,
+        so the cost does not grow with the age of the table, and a repeat is found however late it comes.
+        """
+        parts = [r[0] for r in rows.select(PART).distinct().collect()]
+        known = self.read(table, parts).select(F.col(key).alias("known_key"))
+        return rows.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left_anti")
+
     def publish(self, table: str, name: str) -> None:
         """Let the catalog name ``name`` show the table's current rows; replaces the view in one step."""
         folders = [p.folder.removeprefix(f"{table}/") for p in self.pieces if p.table == table]

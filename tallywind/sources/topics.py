@@ -6,8 +6,8 @@ order is ``(received_at, message_id)``. The same message may be delivered more t
 once; :func:`first_deliveries` keeps its first arrival.
 
 Streams read a topic folder with a declared schema (file streams never infer one),
-so a new file landing in the folder becomes part of the next micro-batch. On a
-cluster the same jobs can read a Kafka topic instead; only the source changes.
+so a new file landing in the folder becomes part of the next micro-batch. The same jobs
+take a broker's topic as a streaming DataFrame with these columns.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywind.operators.dedup import first_arrival
@@ -50,14 +51,19 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(name.split("://")[-1])
 
 
-def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,
+def read_topic_stream(spark: SparkSession, path: str | DataFrame, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed topic folder with a declared schema.
 
+    A streaming DataFrame in place of the path, such as a broker's topic with its columns renamed,
+    is used as it is; it must have the schema's columns, and only these are read.
+
     A path naming one Parquet file streams that file alone: the stream watches its
     folder with a file-name filter, so no copy is made.
     """
     ensure_utc(spark)
+    if isinstance(path, DataFrame):
+        return path.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -3,18 +3,20 @@
 Windowed jobs (word counts, message counts, vote tallies and record archives per
 window) close windows on the exact arrival-order watermark of
 :mod:`tallywind.streaming.windowed`. The other jobs keep no windows: they land
-messages, load vote rows, ingest feed posts and maintain vote totals, with Spark's
-own exactly-once machinery - a checkpoint, a state store for first-arrival
-deduplication, and file sinks that commit once per micro-batch.
-
-Each job takes its input folder, its outputs and its checkpoint folder, and reads
-the input as a stream with a declared schema. ``available_now=True`` processes
-everything landed so far and stops; ``False`` keeps the query running.
+messages, load vote rows, ingest feed posts and maintain vote totals. They write versioned
+tables (:mod:`tallywind.sinks.versions`), where one commit per micro-batch adds its rows, the ids
+it has seen and its number: a repeated batch is recognised, a repeat of an old message is found
+in the table itself, and no state store grows with the age of the job.
+
+Each job takes its input, its outputs and its checkpoint folder. The input is a topic folder, read
+as a stream with a declared schema, or any streaming DataFrame with the topic's columns, such as
+a broker's topic. ``available_now=True`` processes everything landed so far and stops; ``False``
+keeps the query running.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +27,14 @@ from tallywind.functions import feed as fd
 from tallywind.functions import hashing, payload, text as txt, timefmt
 from tallywind.operators.windows import count_per_key
 from tallywind.plans import votes as vote_plans
-from tallywind.plans.feed import parsed_lines
+from tallywind.plans import feed as feed_plans
 from tallywind.session import work_path
 from tallywind.sinks import tables as table_sink
 from tallywind.sinks.files import JSON_TIMESTAMP_FORMAT
-from tallywind.sources.topics import (TITLE_TOPIC_SCHEMA, VOTE_TOPIC_SCHEMA,
+from tallywind.sinks.versions import PART, VersionedTables, day_part
+from tallywind.sources.topics import (TITLE_TOPIC_SCHEMA, VOTE_TOPIC_SCHEMA, first_deliveries,
                                       read_topic_stream)
-from tallywind.streaming.windowed import (ClosingWindows, epochs_in, first_per_message,
+from tallywind.streaming.windowed import (ClosingWindows, first_per_message,
                                           overwrite_partitions, run_windowed)
 
 WORD_WINDOW_SECONDS = 120
@@ -69,7 +72,7 @@ def _title_word_counts(closing: DataFrame) -> DataFrame:
     return count_per_key(words, ["word", "window_start", "window_end"])
 
 
-def windowed_wordcount_to_table(spark: SparkSession, topic_path: str, output_table: str,
+def windowed_wordcount_to_table(spark: SparkSession, topic: str | DataFrame, output_table: str,
                                 checkpoint: str, delay_seconds: float = 0.0,
                                 location: str | None = None, available_now: bool = True,
                                 drain: bool = False) -> ClosingWindows:
@@ -93,7 +96,7 @@ def windowed_wordcount_to_table(spark: SparkSession, topic_path: str, output_tab
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", WORD_WINDOW_SECONDS, delay_seconds,
                          ["value"], emit)
-    stream = read_topic_stream(spark, topic_path, TITLE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic, TITLE_TOPIC_SCHEMA)
     q = run_windowed(stream, job, f"{checkpoint}/query", available_now)
     if available_now:
         q.awaitTermination()
@@ -102,7 +105,7 @@ def windowed_wordcount_to_table(spark: SparkSession, topic_path: str, output_tab
     return job
 
 
-def windowed_wordcount_to_files(spark: SparkSession, topic_path: str, output_path: str,
+def windowed_wordcount_to_files(spark: SparkSession, topic: str | DataFrame, output_path: str,
                                 checkpoint: str, delay_seconds: float = 0.0,
                                 available_now: bool = True, drain: bool = False) -> ClosingWindows:
     """The same counts archived as JSON records under one folder per ``window_key``."""
@@ -117,7 +120,7 @@ def windowed_wordcount_to_files(spark: SparkSession, topic_path: str, output_pat
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", WORD_WINDOW_SECONDS, delay_seconds,
                          ["value"], emit)
-    stream = read_topic_stream(spark, topic_path, TITLE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic, TITLE_TOPIC_SCHEMA)
     q = run_windowed(stream, job, f"{checkpoint}/query", available_now)
     if available_now:
         q.awaitTermination()
@@ -137,7 +140,7 @@ def _append_batch(df: DataFrame, path: str, tag: str) -> None:
     overwrite_partitions(df.withColumn("emit_batch", F.lit(tag)), path, ["emit_batch"], one_file_per_partition=False)
 
 
-def emit_on_window_close(spark: SparkSession, topic_path: str, output_path: str,
+def emit_on_window_close(spark: SparkSession, topic: str | DataFrame, output_path: str,
                          checkpoint: str, delay_seconds: float = 0.0,
                          size_seconds: int = WORD_WINDOW_SECONDS, available_now: bool = True,
                          drain: bool = False) -> ClosingWindows:
@@ -150,7 +153,7 @@ def emit_on_window_close(spark: SparkSession, topic_path: str, output_path: str,
         _append_batch(counts, output_path, tag)
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", size_seconds, delay_seconds, [], emit)
-    stream = read_topic_stream(spark, topic_path, TITLE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic, TITLE_TOPIC_SCHEMA)
     q = run_windowed(stream, job, f"{checkpoint}/query", available_now)
     if available_now:
         q.awaitTermination()
@@ -170,7 +173,7 @@ def _parsed_closing(closing: DataFrame) -> DataFrame:
     return first_per_message(p)
 
 
-def vote_tally_per_window(spark: SparkSession, topic_path: str, output_path: str,
+def vote_tally_per_window(spark: SparkSession, topic: str | DataFrame, output_path: str,
                           checkpoint: str, window_size_minutes: float = 0.5,
                           delay_seconds: float = 0.0, available_now: bool = True,
                           drain: bool = False) -> ClosingWindows:
@@ -184,7 +187,7 @@ def vote_tally_per_window(spark: SparkSession, topic_path: str, output_path: str
         _append_batch(counts, output_path, tag)
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", seconds, delay_seconds, ["value"], emit)
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic, VOTE_TOPIC_SCHEMA)
     q = run_windowed(stream, job, f"{checkpoint}/query", available_now)
     if available_now:
         q.awaitTermination()
@@ -216,7 +219,7 @@ def _quarantine(parsed: DataFrame, path: str, tag: str) -> None:
      .partitionBy("emit").parquet(path))
 
 
-def records_to_window_files(spark: SparkSession, topic_path: str, output_path: str,
+def records_to_window_files(spark: SparkSession, topic: str | DataFrame, output_path: str,
                             window_size_minutes: float = 0.5, delay_seconds: float = 0.0,
                             checkpoint: str | None = None, available_now: bool = True,
                             drain: bool = False) -> ClosingWindows:
@@ -237,7 +240,7 @@ def records_to_window_files(spark: SparkSession, topic_path: str, output_path: s
             parsed.unpersist()
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", seconds, delay_seconds, ["value"], emit)
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic, VOTE_TOPIC_SCHEMA)
     q = run_windowed(stream, job, f"{checkpoint}/query", available_now)
     if available_now:
         q.awaitTermination()
@@ -246,7 +249,7 @@ def records_to_window_files(spark: SparkSession, topic_path: str, output_path: s
     return job
 
 
-def records_to_sharded_files(spark: SparkSession, topic_path: str, output_path: str,
+def records_to_sharded_files(spark: SparkSession, topic: str | DataFrame, output_path: str,
                              window_size_minutes: float = 0.5, num_shards: int = 5,
                              delay_seconds: float = 0.0, checkpoint: str | None = None,
                              available_now: bool = True, drain: bool = False) -> ClosingWindows:
@@ -267,7 +270,7 @@ def records_to_sharded_files(spark: SparkSession, topic_path: str, output_path:
             parsed.unpersist()
 
     job = ClosingWindows(spark, f"{checkpoint}/windows", seconds, delay_seconds, ["value"], emit)
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
+    stream = read_topic_stream(spark, topic, VOTE_TOPIC_SCHEMA)
     q = run_windowed(stream, job, f"{checkpoint}/query", available_now)
     if available_now:
         q.awaitTermination()
@@ -289,187 +292,185 @@ def read_record_archive(spark: SparkSession, output_path: str, sharded: bool = F
 
 # ====================================================================== landing and loads
 
-def message_stream_scan(spark: SparkSession, topic_path: str, raw_path: str, checkpoint: str,
+def _by_batch(stream: DataFrame, tables: VersionedTables, apply: Callable[[DataFrame, int], None],
+              checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run ``apply`` on each micro-batch that ``tables`` has not committed yet.
+
+    ``apply`` commits once, with the fact ``epoch``. It reads the batch several times.
+    """
+    def once(batch: DataFrame, epoch_id: int) -> None:
+        if tables.facts.get("epoch", -1) >= epoch_id:
+            return
+        batch = batch.persist()
+        try:
+            apply(batch, int(epoch_id))
+        finally:
+            batch.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint), available_now)
+
+
+LANDED = {"messages": "message_id BIGINT, event_time TIMESTAMP, received_at TIMESTAMP, value BINARY, deliveries BIGINT",
+          "repeats": "message_id BIGINT, deliveries BIGINT"}
+
+
+def message_stream_scan(spark: SparkSession, topic: str | DataFrame, raw_path: str, checkpoint: str,
                         schema: T.StructType = VOTE_TOPIC_SCHEMA,
                         available_now: bool = True) -> StreamingQuery:
     """Land a topic as a raw table keyed by message id.
 
-    A stateful aggregation keeps, per message id, its first arrival (least
-    ``received_at``) and its delivery count; each micro-batch appends the ids it touched
-    under ``epoch=<e>``, replacing that epoch on a retry. :func:`read_landed` resolves the
-    current row of every message id (the one from its latest epoch).
+    A message is written once, at its first arrival, with its deliveries in that batch. Later
+    deliveries go to a second, narrow table as counts; :func:`read_landed` adds them up. A repeat has
+    the event time of the original, so a batch compares ids with those of its own event days only.
     """
-    stream = read_topic_stream(spark, topic_path, schema)
-    agg = stream.groupBy("message_id").agg(
-        F.min_by(F.struct("event_time", "value"), F.col("received_at")).alias("_first"),
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("deliveries"))
-    rows = agg.select("message_id", "_first.event_time", "received_at", "_first.value",
-                      "deliveries")
+    tables = VersionedTables(spark, raw_path, LANDED)
 
-    def land(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(int(epoch_id))).write.mode("overwrite")
-         .parquet(f"{raw_path}/epoch={epoch_id}"))
+    def land(batch: DataFrame, epoch: int) -> None:
+        firsts = first_deliveries(batch, ["event_time", "received_at", "value"], "deliveries").withColumn(
+            PART, day_part(F.col("event_time"))).persist()
+        new = tables.unseen(firsts, "messages", "message_id").persist()
+        again = firsts.join(new.select("message_id"), "message_id", "left_anti")
+        tables.commit({"messages": new, "repeats": again}, facts={"epoch": epoch})
+        new.unpersist()
+        firsts.unpersist()
 
-    writer = (rows.writeStream.outputMode("update").foreachBatch(land)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    return _by_batch(read_topic_stream(spark, topic, schema), tables, land, checkpoint, available_now)
 
 
 def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Current row of every landed message id."""
-    raw = spark.read.parquet(raw_path)
-    latest = raw.groupBy("message_id").agg(
-        F.max_by(F.struct("event_time", "received_at", "value", "deliveries"), F.col("epoch")).alias("r"))
-    return latest.select("message_id", "r.event_time", "r.received_at", "r.value", "r.deliveries")
+    """Every landed message, with all its deliveries so far."""
+    tables = VersionedTables(spark, raw_path, LANDED)
+    later = tables.read("repeats").groupBy("message_id").agg(F.sum("deliveries").alias("later"))
+    return tables.read("messages").join(later, "message_id", "left").select(
+        "message_id", "event_time", "received_at", "value",
+        (F.col("deliveries") + F.coalesce("later", F.lit(0))).alias("deliveries"))
 
 
-def _typed_votes(stream: DataFrame) -> DataFrame:
-    """Parsed and validated vote deliveries, reduced to the typed columns."""
-    p = vote_plans.parse_votes(stream)
-    return p.select("message_id", "event_time", "received_at", "producer", "value", "reason",
-                    "Date", "Number", "Vote")
+def _new_votes(batch: DataFrame, tables: VersionedTables, columns: Sequence[str]) -> DataFrame:
+    """The batch's votes, parsed and judged, whose ids ``tables`` has not seen."""
+    firsts = vote_plans.parsed_votes(batch, ["event_time", "reason", "Date", "Number", "Vote", *columns])
+    return tables.unseen(firsts.withColumn(PART, day_part(F.col("event_time"))), "message_ids", "message_id")
 
 
-def _first_arrivals_stream(stream: DataFrame, key: str, horizon: str | None = None,
-                           time_col: str = "received_at") -> DataFrame:
-    """First arrival per key, deduplicated in the state store.
-
-    Without ``horizon`` every key is remembered for the life of the query, which is
-    exact. With a horizon such as ``"7 days"`` a key is forgotten once the stream's
-    ``time_col`` has moved that far past it, which bounds the state; a copy arriving
-    later than that would be kept again.
-    """
-    if horizon:
-        return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
-    return stream.dropDuplicates([key])
-
-
-def records_to_table(spark: SparkSession, topic_path: str, output_table: str, checkpoint: str,
+def records_to_table(spark: SparkSession, topic: str | DataFrame, output_table: str, checkpoint: str,
                      window_size_minutes: float = 0.5, quarantine_path: str | None = None,
-                     location: str | None = None, available_now: bool = True,
-                     dedup_horizon: str | None = None) -> list[StreamingQuery]:
+                     location: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Load vote messages into the typed vote table as they arrive.
 
     Each accepted message becomes one row (Date, Number, Vote, DataflowTimestamp =
     publish time, WindowStart = start of its window); nothing waits for a window.
-    Rejected messages go, with their reason, to the quarantine folder. Both outputs
-    are file sinks with their own checkpoints, so a restart resumes without repeating
-    or losing rows.
+    Rejected messages go, with their reason, to the quarantine folder, one folder a batch.
+    The table can be backfilled with :func:`tallywind.plans.votes.records_table_backfill`.
     """
     seconds = timefmt.window_seconds_from_minutes(window_size_minutes)
-    table_sink.create_table_if_absent(spark, output_table, table_sink.VOTE_TABLE_DDL,
-                                      location=location)
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
-    parsed = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon)
-    rows = table_sink.require_fields(
-        vote_plans.vote_rows(parsed.where(F.col("reason").isNull()), seconds),
-        vote_plans.VOTE_COLUMNS, output_table)
-    writer = rows.writeStream.option("checkpointLocation", f"{checkpoint}/rows")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    q1 = writer.toTable(output_table)
-    queries = [q1]
-    if quarantine_path:
-        bad = parsed.where(F.col("reason").isNotNull()).select(
-            "message_id", "event_time", "producer", "value", "reason")
-        queries.append(_start(bad.writeStream.format("parquet").option("path", quarantine_path)
-                              .option("checkpointLocation", f"{checkpoint}/rejects"),
-                              available_now))
+    tables = vote_plans.vote_table(spark, output_table, location)
+    tables.publish("votes", output_table)
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        new = _new_votes(batch, tables, ["producer", "value"]).persist()
+        rows = table_sink.require_fields(vote_plans.vote_rows(new.where(F.col("reason").isNull()), seconds),
+                                         vote_plans.VOTE_COLUMNS, output_table)
+        if quarantine_path:
+            new.where(F.col("reason").isNotNull()).select("message_id", "event_time", "producer", "value", "reason").write.mode(
+                "overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
+        tables.commit({"votes": rows.withColumn(PART, day_part(F.col("DataflowTimestamp"))), "message_ids": new},
+                      facts={"epoch": epoch})
+        tables.publish("votes", output_table)
+        new.unpersist()
+
+    query = _by_batch(read_topic_stream(spark, topic, VOTE_TOPIC_SCHEMA), tables, load, checkpoint, available_now)
     if available_now:
-        for q in queries:
-            q.awaitTermination()
-        spark.catalog.refreshTable(output_table)
-    return queries
+        query.awaitTermination()
+    return query
 
 
-def vote_tally(spark: SparkSession, topic_path: str, totals_path: str, checkpoint: str,
-               available_now: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
-    """Running totals per Vote over accepted first arrivals, upserted after each batch.
+TALLY = {"totals": "Vote STRING, votes BIGINT, first_event_time TIMESTAMP, last_event_time TIMESTAMP",
+         "message_ids": "message_id BIGINT"}
+#: Parts of the totals table; a batch rewrites those of the candidates it has votes for.
+TALLY_BUCKETS = 64
 
-    The totals live in the state store; every micro-batch writes a full snapshot of the
-    totals table under ``epoch=<e>`` (the previous snapshot with the changed candidates
-    replaced), so a retried epoch rewrites the same snapshot. :func:`read_totals`
-    returns the latest one.
-    """
-    stream = read_topic_stream(spark, topic_path, VOTE_TOPIC_SCHEMA)
-    acc = _first_arrivals_stream(_typed_votes(stream), "message_id", dedup_horizon).where(
-        F.col("reason").isNull())
-    totals = acc.groupBy("Vote").agg(F.count(F.lit(1)).alias("votes"),
-                                     F.min("event_time").alias("first_event_time"),
-                                     F.max("event_time").alias("last_event_time"))
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        snap = f"{totals_path}/epoch={epoch_id}"
-        current = _latest_snapshot(spark, totals_path, before=epoch_id)
-        merged = batch if current is None else current.join(batch, "Vote", "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(snap)
+def vote_tally(spark: SparkSession, topic: str | DataFrame, totals_path: str, checkpoint: str,
+               available_now: bool = True) -> StreamingQuery:
+    """Running totals per Vote over accepted first arrivals, upserted after each batch.
 
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    The totals lie in buckets by candidate. A batch adds its own totals to the stored ones in the
+    buckets it touches and replaces these; others are neither read nor written. :func:`read_totals` returns
+    the current totals.
+    """
+    tables = VersionedTables(spark, totals_path, TALLY)
 
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        new = _new_votes(batch, tables, []).persist()
+        own = new.where(F.col("reason").isNull()).groupBy("Vote").agg(
+            F.count(F.lit(1)).alias("votes"), F.min("event_time").alias("first_event_time"),
+            F.max("event_time").alias("last_event_time")).persist()
+        bucket = F.pmod(F.hash("Vote"), F.lit(TALLY_BUCKETS)).cast("string")
+        touched = [r[0] for r in own.select(bucket).distinct().collect()]
+        totals = tables.read("totals", touched).unionByName(own).groupBy("Vote").agg(
+            F.sum("votes").alias("votes"), F.min("first_event_time").alias("first_event_time"),
+            F.max("last_event_time").alias("last_event_time"))
+        tables.commit({"totals": totals.withColumn(PART, bucket), "message_ids": new},
+                      dropped={"totals": touched}, facts={"epoch": epoch})
+        own.unpersist()
+        new.unpersist()
 
-def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    epochs = [e for e in epochs_in(spark, path) if before is None or e < before]
-    if not epochs:
-        return None
-    return spark.read.parquet(f"{path}/epoch={max(epochs)}")
+    return _by_batch(read_topic_stream(spark, topic, VOTE_TOPIC_SCHEMA), tables, upsert, checkpoint, available_now)
 
 
-def read_totals(spark: SparkSession, totals_path: str) -> DataFrame | None:
-    return _latest_snapshot(spark, totals_path)
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    return VersionedTables(spark, totals_path, TALLY).read("totals")
 
 
 # ====================================================================== feed
 
-def _feed_posts_stream(spark: SparkSession, feed_path: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_topic_stream(spark, feed_path, FEED_SCHEMA)
-    parsed = parsed_lines(lines)
-    doc = F.col("doc")
-    post_rows = parsed.where(F.col("kind") == "post").select(
-        fd.get_long(doc, "$.id").alias("post_id"),
-        fd.created_at(fd.get_string(doc, "$.created_at")).alias("created_at"),
-        fd.get_string(doc, "$.text").alias("text"),
-        fd.get_string(doc, "$.lang").alias("lang"),
-        fd.get_long(doc, "$.user.id").alias("user_id"),
-        fd.get_string(doc, "$.user.screen_name").alias("screen_name"),
-        fd.hashtags(doc).alias("hashtags"),
-        fd.get_long(doc, "$.retweet_count").alias("retweet_count"))
-    invalid = parsed.where(F.col("kind") == "invalid").select(
-        "connection_id", "line_no", "received_at", "value")
-    return _first_arrivals_stream(post_rows, "post_id"), invalid
-
-
-def feed_to_table(spark: SparkSession, feed_path: str, output_path: str, checkpoint: str,
-                  quarantine_path: str | None = None, available_now: bool = True
-                  ) -> list[StreamingQuery]:
+def feed_to_table(spark: SparkSession, feed: str | DataFrame, output_path: str, checkpoint: str,
+                  quarantine_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Ingest the feed: drop keep-alives, skip notices, quarantine lines that are not
-    JSON objects, and append one row per post id (first line wins)."""
-    posts, invalid = _feed_posts_stream(spark, feed_path)
-    qs = [_start(posts.writeStream.format("parquet").option("path", output_path)
-                 .option("checkpointLocation", f"{checkpoint}/posts"), available_now)]
-    if quarantine_path:
-        qs.append(_start(invalid.writeStream.format("parquet").option("path", quarantine_path)
-                         .option("checkpointLocation", f"{checkpoint}/invalid"), available_now))
+    JSON objects, and append one row per post id (first line wins).
+
+    :func:`tallywind.plans.feed.post_table` reads the table and takes purges of deleted posts.
+    """
+    tables = feed_plans.post_table(spark, output_path)
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        if quarantine_path:
+            feed_plans.invalid_lines(batch).select("connection_id", "line_no", "received_at", "value").write.mode(
+                "overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
+        own = feed_plans.posts(batch).withColumn(PART, day_part(F.col("created_at"))).persist()
+        tables.commit({"posts": tables.unseen(own, "posts", "post_id")}, facts={"epoch": epoch})
+        own.unpersist()
+
+    query = _by_batch(read_topic_stream(spark, feed, FEED_SCHEMA), tables, load, checkpoint, available_now)
     if available_now:
-        for q in qs:
-            q.awaitTermination()
-    return qs
+        query.awaitTermination()
+    return query
 
 
-def tracked_posts_to_table(spark: SparkSession, feed_path: str, output_path: str,
+TRACKED = {"posts": "post_id BIGINT, created_at TIMESTAMP, screen_name STRING, text STRING, matched_terms ARRAY<STRING>"}
+
+
+def tracked_posts_to_table(spark: SparkSession, feed: str | DataFrame, output_path: str,
                            checkpoint: str, terms: Sequence[str] = ("あ",),
                            available_now: bool = True) -> StreamingQuery:
-    """Append posts mentioning any tracked term (case-insensitive) as they arrive."""
-    posts, _ = _feed_posts_stream(spark, feed_path)
-    hits = posts.select("post_id", "created_at", "screen_name", "text",
-                        fd.matched_terms("text", list(terms)).alias("matched_terms")).where(
-        F.size("matched_terms") > 0)
-    q = _start(hits.writeStream.format("parquet").option("path", output_path)
-               .option("checkpointLocation", checkpoint), available_now)
+    """Append posts mentioning any tracked term (case-insensitive) as they arrive; see :func:`read_tracked`."""
+    tables = VersionedTables(spark, output_path, TRACKED)
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        own = feed_plans.posts(batch, ["post_id", "created_at", "screen_name", "text"])
+        hits = own.withColumn("matched_terms", fd.matched_terms("text", list(terms))).where(
+            F.size("matched_terms") > 0).withColumn(PART, day_part(F.col("created_at"))).persist()
+        tables.commit({"posts": tables.unseen(hits, "posts", "post_id")}, facts={"epoch": epoch})
+        hits.unpersist()
+
+    query = _by_batch(read_topic_stream(spark, feed, FEED_SCHEMA), tables, load, checkpoint, available_now)
     if available_now:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
+
+
+def read_tracked(spark: SparkSession, output_path: str) -> DataFrame:
+    return VersionedTables(spark, output_path, TRACKED).read("posts")
 
 
 # ====================================================================== runs over landed tables
@@ -549,25 +550,18 @@ def vote_tally_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = vote_tally(spark, _table_file(tables_dir, "vote_messages"), f"{base}/totals",
                    f"{base}/checkpoint")
     q.awaitTermination()
-    totals = read_totals(spark, f"{base}/totals")
-    if totals is None:
-        return spark.createDataFrame([], "Vote STRING, votes BIGINT, first_event_time TIMESTAMP, "
-                                         "last_event_time TIMESTAMP")
-    return totals.select("Vote", "votes", "first_event_time", "last_event_time")
+    return read_totals(spark, f"{base}/totals")
 
 
 def feed_to_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "feed-load")
     feed_to_table(spark, _table_file(tables_dir, "feed_lines"), f"{base}/posts",
                   f"{base}/checkpoint", quarantine_path=f"{base}/invalid")
-    return spark.read.parquet(f"{base}/posts").select(
-        "post_id", "created_at", "text", "lang", "user_id", "screen_name", "hashtags",
-        "retweet_count")
+    return feed_plans.post_table(spark, f"{base}/posts").read("posts")
 
 
 def tracked_posts_to_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "feed-tracked")
     tracked_posts_to_table(spark, _table_file(tables_dir, "feed_lines"), f"{base}/posts",
                            f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/posts").select(
-        "post_id", "created_at", "screen_name", "text", "matched_terms")
+    return read_tracked(spark, f"{base}/posts")

@@ -7,28 +7,26 @@ watermark advances only between micro-batches, so rows of one batch cannot see
 each other; here the watermark is exact per message, and windows are emitted once,
 after they close.
 
-Each micro-batch (``foreachBatch``) runs four steps, every write keyed by the epoch
-so that a retried epoch rewrites the same files:
-
-1. ``arrivals/window_day=<d>/epoch=<e>``: the batch's first arrivals with their window
-   and late flag (partitioned by day so emission reads only the days it closes),
-   computed with the batch's own prefix maximum seeded by the maximum carried from
-   earlier epochs (:func:`tallywind.operators.arrival.first_arrivals_with_lateness`);
-2. ``maxima/epoch=<e>``: the greatest event time seen up to this epoch (one row);
-3. the windows whose end passed the watermark during this epoch are read back from
-   the staged arrivals (on-time rows only) and handed to the job's ``emit`` function,
-   which writes them with a dynamic partition overwrite per window;
-4. late messages stay in ``arrivals`` with ``late = true``, so :meth:`ClosingWindows.late_count`
-   reports how many were dropped.
-
-``drain()`` closes every window that is still open, as when the input has ended.
-Staged rows of closed windows are not read again; a retention policy on the state
-folder may expire them.
+Each micro-batch (``foreachBatch``) runs these steps:
+
+1. its first arrivals get their window and late flag, from the batch's own prefix maximum
+   seeded by the maximum carried from earlier batches
+   (:func:`tallywind.operators.arrival.first_arrivals_with_lateness`);
+2. the windows whose end passed the watermark are handed to the job's ``emit`` function: their
+   rows of this batch and those kept from earlier ones. ``emit`` writes them under the batch's
+   tag, so that a repeated batch replaces its own output;
+3. one commit (:mod:`tallywind.sinks.versions`) adds the rows of windows that are still open,
+   drops what lies behind the watermark, and records the batch and the new maximum.
+
+What a batch reads is therefore bounded by the open windows, however long the job has run. A batch
+that was committed before a failure is recognised by its number and not applied again.
+``drain()`` closes every window that is still open, as when the input has ended. Which messages
+came late is logged for :meth:`ClosingWindows.late_count`; no batch reads that log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +35,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywind.operators.arrival import first_arrivals_with_lateness
 from tallywind.functions import timefmt
+from tallywind.sinks.versions import PART, VersionedTables
+from tallywind.sources.topics import VOTE_TOPIC_SCHEMA
 
-EmitFn = Callable[[DataFrame, str], None]
+#: Writes the rows of closed windows; may return rows to keep in the job's own tables (see ``kept``).
+EmitFn = Callable[[DataFrame, str], "Mapping[str, DataFrame] | None"]
+
+HOUR = 3600
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -49,132 +52,102 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def epochs_in(spark: SparkSession, path: str) -> list[int]:
-    """Values of the ``epoch`` partition column of a dataset written as ``epoch=<e>`` folders."""
-    df = read_or_none(spark, path)
-    return [] if df is None else [r.epoch for r in df.select("epoch").distinct().collect()]
-
-
 def _instant(micros: int) -> Column:
     """A timestamp literal, which the Parquet reader can filter by."""
     return F.timestamp_micros(F.lit(int(micros)))
 
 
 class ClosingWindows:
-    """Per-epoch processing of a windowed job; pass :meth:`process` to ``foreachBatch``."""
+    """Per-batch processing of a windowed job; pass :meth:`process` to ``foreachBatch``.
+
+    ``columns`` are the topic columns that ``emit`` needs. ``kept`` declares tables (DDL by name) whose
+    rows ``emit`` returns and can read back through ``state``; each has a timestamp ``until``, and its
+    rows go once the watermark has reached it.
+    """
 
     def __init__(self, spark: SparkSession, state_path: str, size_seconds: int,
-                 delay_seconds: float, columns: Sequence[str], emit: EmitFn):
+                 delay_seconds: float, columns: Sequence[str], emit: EmitFn,
+                 kept: Mapping[str, str] | None = None):
         if int(size_seconds) < 1:
             raise ValueError("window size must be at least one second")
         self.spark = spark
-        self.state = state_path.rstrip("/")
+        self.path = state_path.rstrip("/")
         self.size = int(size_seconds)
         self.delay_us = int(round(float(delay_seconds) * timefmt.MICROS_PER_SECOND))
         self.delay = float(delay_seconds)
         self.columns = list(columns)
         self.emit = emit
         self.query: StreamingQuery | None = None   # set when the job is started
+        types = {f.name: f.dataType.simpleString() for f in VOTE_TOPIC_SCHEMA.fields}
+        names = ["message_id", "event_time", "received_at", *self.columns]
+        waiting = ", ".join(f"{n} {types[n]}" for n in names) + ", window_start TIMESTAMP, window_end TIMESTAMP"
+        self.state = VersionedTables(spark, f"{self.path}/state", {"open": waiting, **(kept or {})})
+        self._span_us = max(self.size, HOUR) * timefmt.MICROS_PER_SECOND
         self._check_settings()
 
     # ------------------------------------------------------------------ state
-    def _path(self, name: str) -> str:
-        return f"{self.state}/{name}"
-
     def _check_settings(self) -> None:
         """Record the window size and delay with the state; refuse to resume a state
-        written with different ones, whose staged rows and watermark would not apply."""
-        settings = (self.size, self.delay_us)
-        stored = read_or_none(self.spark, self._path("settings"))
-        if stored is not None:
-            row = stored.first()
-            if (row["size_seconds"], row["delay_us"]) != settings:
-                raise ValueError(f"state at {self.state} was written with window {row['size_seconds']} s "
-                                 f"and delay {row['delay_us']} us, not {settings[0]} s and {settings[1]} us")
-            return
-        (self.spark.range(1).select(F.lit(self.size).alias("size_seconds"),
-                                    F.lit(self.delay_us).cast("long").alias("delay_us"))
-         .write.parquet(self._path("settings")))
-
-    def _max_through(self, epoch: int | None):
-        """Greatest event time over epochs up to ``epoch`` (all when None), in micros.
-
-        Each epoch stores the running maximum through itself, one row per epoch, so
-        this is one small aggregate over the ``maxima`` dataset.
-        """
-        maxima = read_or_none(self.spark, self._path("maxima"))
-        if maxima is None:
-            return None
-        if epoch is not None:
-            maxima = maxima.where(F.col("epoch") <= epoch)
-        return maxima.agg(F.max("max_us").alias("m")).first()["m"]
-
-    def _watermark_us(self, max_us):
-        return None if max_us is None else int(max_us) - self.delay_us
-
-    def _closed_us(self):
-        """End of the last window that a drain has closed, in micros, or None."""
-        drained = read_or_none(self.spark, self._path("drained"))
-        return None if drained is None else drained.agg(F.max("closed_us").alias("m")).first()["m"]
-
-    # ------------------------------------------------------------------ epochs
+        written with different ones, whose open windows and watermark would not apply."""
+        settings = {"size_seconds": self.size, "delay_us": self.delay_us}
+        stored = {k: self.state.facts.get(k) for k in settings}
+        if self.state.number == 0:
+            self.state.commit(facts=settings)
+        elif stored != settings:
+            raise ValueError(f"state at {self.path} was written with {stored}, not {settings}")
+
+    def _closed_us(self, max_us: int | None) -> int | None:
+        """Up to which window end windows are closed, given the greatest event time seen."""
+        ends = [self.state.facts.get("drained_us"), None if max_us is None else max_us - self.delay_us]
+        return max((e for e in ends if e is not None), default=None)
+
+    def _parted(self, rows: DataFrame, until: str) -> DataFrame:
+        """Rows are kept in parts of an hour or a window, which are dropped whole."""
+        return rows.withColumn(PART, F.floor((F.unix_micros(until) - 1) / F.lit(self._span_us)))
+
+    def _commit(self, waiting: DataFrame | None, kept: Mapping[str, DataFrame] | None,
+                closed_us: int | None, facts: Mapping[str, int]) -> None:
+        added = {name: self._parted(rows, "until") for name, rows in (kept or {}).items()}
+        if waiting is not None:
+            added["open"] = self._parted(waiting, "window_end")
+        passed = {} if closed_us is None else {
+            name: [p for p in self.state.parts(name) if (int(p) + 1) * self._span_us <= closed_us]
+            for name in self.state.schemas}
+        self.state.commit(added, passed, facts)
+
+    # ------------------------------------------------------------------ batches
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Handle one micro-batch. The batch is read several times (sample, prefix
-        maximum, batch maximum), so it is persisted for the duration of the epoch; a
-        lost executor recomputes its part from the replayable source."""
+        """Handle one micro-batch. The batch and its first arrivals are read several times, so they
+        are persisted meanwhile; a lost executor recomputes its part from the replayable source."""
+        if self.state.facts.get("epoch", -1) >= epoch_id:
+            return
         batch.persist()
+        carry = self.state.facts.get("max_us")
+        marked = first_arrivals_with_lateness(batch, self.size, self.delay, self.columns, initial_us=carry)
+        drained = self.state.facts.get("drained_us")
+        if drained is not None:   # a window that a drain has closed stays closed
+            marked = marked.withColumn("late", F.col("late") | (F.col("window_end") <= _instant(drained)))
+        marked = marked.persist()
         try:
-            self._process(batch, epoch_id)
+            self._process(batch, marked, int(epoch_id), carry)
         finally:
+            marked.unpersist()
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        carry = self._max_through(epoch_id - 1)
-        marked = first_arrivals_with_lateness(batch, self.size, self.delay, self.columns,
-                                              initial_us=carry)
-        closed = self._closed_us()
-        if closed is not None:   # a window that a drain has closed stays closed
-            marked = marked.withColumn("late", F.col("late") | (F.col("window_end") <= _instant(closed)))
-        (marked.withColumn("window_day", F.to_date("window_start")).withColumn("epoch", F.lit(int(epoch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_day", "epoch").parquet(self._path("arrivals")))
+    def _process(self, batch: DataFrame, marked: DataFrame, epoch: int, carry: int | None) -> None:
+        marked.select("message_id", "late").write.mode("overwrite").parquet(f"{self.path}/arrivals/epoch={epoch}")
         batch_max = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
-        new_max = max([m for m in (carry, batch_max) if m is not None], default=None)
-        if new_max is not None:
-            (spark.range(1).select(F.lit(int(epoch_id)).alias("epoch"),
-                                   F.lit(int(new_max)).alias("max_us"))
-             .write.mode("overwrite").parquet(self._path(f"maxima/epoch={epoch_id}")))
-        old_wm = max([m for m in (self._watermark_us(carry), closed) if m is not None], default=None)
-        new_wm = self._watermark_us(new_max)
-        if new_wm is None or (old_wm is not None and new_wm <= old_wm):
-            return
-        self._emit_between(old_wm, new_wm, epoch_id, str(epoch_id))
-
-    def _staged(self, through_epoch: int | None) -> DataFrame:
-        staged = self.spark.read.parquet(self._path("arrivals")).where(~F.col("late"))
-        if through_epoch is not None:
-            staged = staged.where(F.col("epoch") <= through_epoch)
-        return staged
-
-    def _days(self, lo_us, hi_us) -> F.Column:
-        """Partition filter on ``window_day`` for windows ending in ``(lo_us, hi_us]``."""
-        cond = F.lit(True)
-        size_us = self.size * timefmt.MICROS_PER_SECOND
-        if lo_us is not None:
-            cond = cond & (F.col("window_day") >= F.to_date(F.timestamp_micros(F.lit(int(lo_us) - size_us))))
-        if hi_us is not None:
-            cond = cond & (F.col("window_day") <= F.to_date(F.timestamp_micros(F.lit(int(hi_us)))))
-        return cond
-
-    def _emit_between(self, old_wm, new_wm, through_epoch, tag: str) -> None:
-        cond = self._days(old_wm, new_wm)
-        if old_wm is not None:
-            cond = cond & (F.col("window_end") > _instant(old_wm))
-        if new_wm is not None:
-            cond = cond & (F.col("window_end") <= _instant(new_wm))
-        closing = self._staged(through_epoch).where(cond).drop("window_day", "epoch")
-        self.emit(closing, tag)
+        new_max = max((m for m in (carry, batch_max) if m is not None), default=None)
+        before, now = self._closed_us(carry), self._closed_us(new_max)
+        on_time = marked.where(~F.col("late")).select(*self.state.read("open").columns)
+        kept = None
+        if now is not None and (before is None or now > before):
+            closing = self.state.read("open").unionByName(on_time).where(F.col("window_end") <= _instant(now))
+            if before is not None:
+                closing = closing.where(F.col("window_end") > _instant(before))
+            kept = self.emit(closing, str(epoch))
+        waiting = on_time if now is None else on_time.where(F.col("window_end") > _instant(now))
+        self._commit(waiting, kept, now, {"epoch": epoch} | ({} if new_max is None else {"max_us": int(new_max)}))
 
     def drain(self) -> None:
         """Close every window still open, as at the end of the input.
@@ -183,22 +156,19 @@ class ClosingWindows:
         later arrivals for them are late; a drain that failed half-way writes them again in
         the same place.
         """
-        if read_or_none(self.spark, self._path("arrivals")) is None:
-            return
-        ends = [m for m in (self._watermark_us(self._max_through(None)), self._closed_us()) if m is not None]
-        staged = self._staged(None)
-        if ends:
-            staged = staged.where(self._days(max(ends), None) & (F.col("window_end") > _instant(max(ends))))
-        last = staged.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
+        waiting = self.state.read("open")
+        closed = self._closed_us(self.state.facts.get("max_us"))
+        if closed is not None:
+            waiting = waiting.where(F.col("window_end") > _instant(closed))
+        last = waiting.agg(F.max(F.unix_micros("window_end")).alias("m")).first()["m"]
         if last is None:
             return
-        self.emit(staged.drop("window_day", "epoch"), f"drain-{last}")
-        (self.spark.range(1).select(F.lit(int(last)).alias("closed_us"))
-         .write.mode("append").parquet(self._path("drained")))
+        kept = self.emit(waiting, f"drain-{last}")
+        self._commit(None, kept, int(last), {"drained_us": int(last)})
 
     def late_count(self) -> int:
         """Distinct messages dropped as late so far; a message that also arrived on time is none."""
-        arrivals = read_or_none(self.spark, self._path("arrivals"))
+        arrivals = read_or_none(self.spark, f"{self.path}/arrivals")
         if arrivals is None:
             return 0
         return arrivals.groupBy("message_id").agg(F.bool_and("late").alias("late")).where("late").count()

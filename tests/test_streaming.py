@@ -104,7 +104,7 @@ def test_restarts_of_feed_landing_and_window_counts_add_nothing(spark, data_root
     for _ in range(2):
         jobs.feed_to_table(spark, f"{tables}/feed_lines.parquet", posts, ck,
                            quarantine_path=f"{scratch_dir}/invalid")
-    assert spark.read.parquet(posts).count() == feed_plans.posts_from_tables(spark, tables).count()
+    assert feed_plans.post_table(spark, posts).read("posts").count() == feed_plans.posts_from_tables(spark, tables).count()
 
     raw, ck2 = f"{scratch_dir}/raw", f"{scratch_dir}/ck-raw"
     for _ in range(2):
@@ -279,12 +279,101 @@ def test_window_archive_over_batches_equals_batch(spark, data_root, scratch_dir)
         collections.Counter(tuple(r) for r in want.collect())
 
 
-def test_vote_load_with_bounded_dedup_state(spark, data_root, scratch_dir):
-    tables = f"{data_root}/sf0.001"
-    jobs.records_to_table(spark, f"{tables}/vote_messages.parquet", "votes_horizon_case",
-                          f"{scratch_dir}/ck", location=f"{scratch_dir}/t", dedup_horizon="30 days")
-    got = spark.table("votes_horizon_case").count()
-    assert got == votes.accepted_votes(votes.votes_from_tables(spark, tables)).count()
+def _vote(i, days, received, vote="Quorin", number="1"):
+    """A made-up vote message of ``days`` after T0, received ``received`` days after it."""
+    body = f'{{"Date":"2024-01-01 09:00:00","Number":"{number}","Vote":"{vote}"}}'
+    return i, T0 + dt.timedelta(days=days), T0 + dt.timedelta(days=received), "kiosk", body.encode()
+
+
+def _land_votes(spark, topic, *rows):
+    spark.createDataFrame(list(rows), jobs.VOTE_TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+
+
+def test_repeat_after_a_year_is_still_dropped(spark, scratch_dir):
+    topic = f"{scratch_dir}/topic"
+    batches = [[_vote(1, 0, 0), _vote(1, 0, 0.1), _vote(2, 0, 0, "Vel")], [_vote(3, 200, 200)],
+               [_vote(1, 0, 365), _vote(4, 365, 365), _vote(5, 365, 365, number="x")]]
+    for rows in batches:
+        _land_votes(spark, topic, *rows)
+        jobs.records_to_table(spark, topic, "votes_year_case", f"{scratch_dir}/ck", location=f"{scratch_dir}/t",
+                              quarantine_path=f"{scratch_dir}/q")
+        jobs.vote_tally(spark, topic, f"{scratch_dir}/totals", f"{scratch_dir}/ck-tally").awaitTermination()
+        jobs.message_stream_scan(spark, topic, f"{scratch_dir}/raw", f"{scratch_dir}/ck-raw").awaitTermination()
+    assert spark.table("votes_year_case").count() == 4
+    assert [r.message_id for r in spark.read.parquet(f"{scratch_dir}/q").collect()] == [5]
+    assert {r.Vote: r.votes for r in jobs.read_totals(spark, f"{scratch_dir}/totals").collect()} == {"Quorin": 3, "Vel": 1}
+    landed = {r.message_id: r.deliveries for r in jobs.read_landed(spark, f"{scratch_dir}/raw").collect()}
+    assert landed == {1: 3, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def test_loaded_table_can_be_backfilled(spark, scratch_dir):
+    topic, loc, table = f"{scratch_dir}/topic", f"{scratch_dir}/t", "votes_backfilled_case"
+
+    def load():
+        jobs.records_to_table(spark, topic, table, f"{scratch_dir}/ck", location=loc)
+
+    def rows():
+        return sorted((r.DataflowTimestamp.day, r.Vote, r.Number) for r in spark.table(table).collect())
+
+    def backfill(first, last):
+        votes.records_table_backfill(spark, spark.read.parquet(topic), table, T0 + dt.timedelta(days=first),
+                                     T0 + dt.timedelta(days=last), location=loc)
+
+    _land_votes(spark, topic, _vote(1, 0, 0), _vote(2, 1, 1), _vote(3, 1.5, 2), _vote(4, 2, 2))
+    load()
+    before = rows()
+    backfill(1, 2)
+    assert rows() == before == [(1, "Quorin", 1), (2, "Quorin", 1), (2, "Quorin", 1), (3, "Quorin", 1)]
+    # the landed messages are corrected: one of the second day is gone, another has a new vote
+    corrected = f"{scratch_dir}/corrected"
+    _land_votes(spark, corrected, _vote(1, 0, 0, "other"), _vote(3, 1.5, 2, "Vel"), _vote(5, 1.6, 3))
+    kept = topic
+    topic = corrected
+    backfill(1, 2)
+    fixed = rows()
+    assert fixed == [(1, "Quorin", 1), (2, "Quorin", 1), (2, "Vel", 1), (3, "Quorin", 1)]
+    backfill(1, 2)
+    assert rows() == fixed
+    backfill(2, 3)  # nothing landed for the third day: its row goes
+    assert rows() == fixed[:3]
+    topic = kept
+    _land_votes(spark, topic, _vote(5, 1.6, 3), _vote(6, 3, 3))  # 5 came with the backfill already
+    load()
+    assert rows() == [*fixed[:3], (4, "Quorin", 1)]
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_candidates(spark, scratch_dir):
+    from tallywind.sinks.versions import VersionedTables
+    topic, totals = f"{scratch_dir}/topic", f"{scratch_dir}/totals"
+    pieces = []
+    for rows in ([_vote(i, 0, 0, f"candidate {i}") for i in range(40)], [_vote(50, 0, 1, "candidate 7")]):
+        _land_votes(spark, topic, *rows)
+        jobs.vote_tally(spark, topic, totals, f"{scratch_dir}/ck").awaitTermination()
+        pieces.append({p for p in VersionedTables(spark, totals, jobs.TALLY).pieces if p.table == "totals"})
+    assert len(pieces[0]) > 20 and len(pieces[1] - pieces[0]) == 1 and len(pieces[1]) == len(pieces[0])
+
+
+def test_files_read_by_a_windowed_job_do_not_grow_with_its_age(spark, scratch_dir):
+    topic, sizes = f"{scratch_dir}/topic", []
+    for i in range(12):
+        _land(spark, topic, [(3600 * i + s, "a") for s in (0, 130, 3599)], 10 * i)
+        job = jobs.emit_on_window_close(spark, topic, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+        sizes.append(len(job.state.pieces))
+    assert max(sizes) <= 2
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 12 * 3 - 1
+
+
+def test_jobs_accept_a_live_stream(spark, scratch_dir):
+    live = spark.readStream.format("rate").option("rowsPerSecond", 1000).load().select(
+        F.col("value").alias("message_id"), F.col("timestamp").alias("event_time"),
+        F.col("timestamp").alias("received_at"), F.lit("live").cast("binary").alias("value"), F.lit(1).alias("other"))
+    query = jobs.message_stream_scan(spark, live, f"{scratch_dir}/raw", f"{scratch_dir}/ck",
+                                     schema=jobs.TITLE_TOPIC_SCHEMA, available_now=False)
+    try:
+        while jobs.read_landed(spark, f"{scratch_dir}/raw").isEmpty():
+            assert query.isActive, query.exception()
+    finally:
+        query.stop()
 
 
 def test_feed_ingestion_quarantines_invalid_lines(spark, data_root, scratch_dir):
