@@ -1,11 +1,14 @@
-"""Command line: list the jobs, or run one over a folder of landed tables.
+"""Command line: list the jobs, run one over a folder of landed tables, or start a stream.
 
     python -m tallywind list
     python -m tallywind run window_sum_per_key /data/tables --output /out/counts
     python -m tallywind run top_words /data/tables --show 20
+    python -m tallywind stream records_to_sharded_files --topic /topics/votes --output-path /archive \\
+        --window-size-minutes 2 --num-shards 3 --no-available-now
 
-A job is any ``<name>_from_tables(spark, tables_dir)`` function of the batch or
-streaming modules. Its result is written as Parquet to ``--output`` or printed.
+A job to run is any ``<name>_from_tables(spark, tables_dir)`` function of the batch or
+streaming modules. Its result is written as Parquet to ``--output`` or printed. A stream takes
+every parameter of its function as an option; ``stream JOB --help`` lists them.
 """
 
 from __future__ import annotations
@@ -18,11 +21,17 @@ from collections.abc import Callable
 from tallywind.plans import feed, language, titles, votes, wordcount
 from tallywind.session import build_session
 from tallywind.streaming import jobs as stream_jobs
+from tallywind.streaming import trending
 
 SUFFIX = "_from_tables"
 # Readers that share the suffix but only load a table.
 READERS = {"lines", "titles", "votes", "feed", "responses"}
-MODULES = (wordcount, titles, votes, feed, language, stream_jobs)
+MODULES = (wordcount, titles, votes, feed, language, stream_jobs, trending)
+STREAMS = (stream_jobs.windowed_wordcount_to_table, stream_jobs.windowed_wordcount_to_files,
+           stream_jobs.emit_on_window_close, trending.title_words_trending, stream_jobs.vote_tally_per_window,
+           stream_jobs.records_to_window_files, stream_jobs.records_to_sharded_files, stream_jobs.records_to_table,
+           stream_jobs.vote_tally, stream_jobs.message_stream_scan, stream_jobs.feed_to_table,
+           stream_jobs.tracked_posts_to_table)
 
 
 def available_jobs() -> dict[str, Callable]:
@@ -45,6 +54,22 @@ def describe(name: str, fn: Callable) -> str:
     return doc.splitlines()[0] if doc else ""
 
 
+def add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """An option for every parameter of a streaming job that text can give."""
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        default = parameter.default
+        option = {"required": True} if default is parameter.empty else {"default": default}
+        if isinstance(default, bool):
+            option["action"] = argparse.BooleanOptionalAction
+        elif isinstance(default, (int, float)):
+            option["type"] = float if "float" in str(parameter.annotation) else int
+        elif isinstance(default, tuple):
+            option["nargs"] = "+"
+        elif default not in (None, parameter.empty):
+            continue
+        parser.add_argument(f"--{name.replace('_', '-')}", help=" ", **option)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallywind", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -55,8 +80,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
+    stream = sub.add_parser("stream", help="start a streaming job")
+    stream.add_argument("--master", help="Spark master, when not set by spark-submit")
+    kinds = stream.add_subparsers(dest="job", required=True)
+    for job in STREAMS:
+        add_options(kinds.add_parser(job.__name__, help=describe(job.__name__, job),
+                                     formatter_class=argparse.ArgumentDefaultsHelpFormatter), job)
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        options = {k: v for k, v in vars(args).items() if k not in ("command", "job", "master")}
+        started = next(j for j in STREAMS if j.__name__ == args.job)(
+            build_session(f"tallywind-{args.job}", master=args.master), **options)
+        getattr(started, "query", started).awaitTermination()
+        return 0
     jobs = available_jobs()
     if args.command == "list":
         for name, fn in jobs.items():
