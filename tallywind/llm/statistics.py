@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallywind.llm.common import WHITE_SPACE, bind
 
 SYMBOLS = "[#*$%&|<>]"
+#: Visible characters that are neither letters nor digits.
+MARKS = r"[^\p{L}\p{N}\x00-\x20]"
 #: The lower half of a long.
 PLACE = (1 << 32) - 1
 
@@ -45,8 +47,8 @@ def repeated_words(words: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """A struct of counts over the whole ``text``; a null text counts as an empty one.
 
-    ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_lines``
-    (lines with a word), ``n_dup_lines`` (those equal to an earlier line) and ``n_repeat_words`` (words in repeated windows of three words).
+    ``n_words``, ``n_distinct`` (different words), ``word_chars`` (characters in words), ``n_symbols``,
+    ``n_marks`` (visible characters that are neither letters nor digits), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier line) and ``n_repeat_words`` (words in repeated windows of three words).
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\f\r"))) > 0)
@@ -54,8 +56,10 @@ def text_statistics(text: Column) -> Column:
     def counts(words: Column) -> Column:
         return bind(lines, lambda own: F.struct(
             F.size(words).cast("long").alias("n_words"),
+            F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
             (F.length(text) - F.regexp_count(text, F.lit(WHITE_SPACE))).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.regexp_count(text, F.lit(MARKS)).cast("long").alias("n_marks"),
             F.size(own).cast("long").alias("n_lines"),
             (F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words")))
