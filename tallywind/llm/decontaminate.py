@@ -8,6 +8,7 @@ are searched in every shard; the words of all occurrences merge into removal spa
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -180,6 +181,36 @@ def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text")
     return benchmark_overlap(docs, items, text, into).where(F.size(F.col(into)["items"]) == 0).drop(into)
 
 
+def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without what lies from the first to the last word of each span of word numbers."""
+    words = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(TO_WORDS))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at:words[start][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, text[at:]])
+
+
+def without_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the passages that they share with benchmark items cut out of their ``text``.
+
+    The rest of a text stays as it is. Documents of which no word is left are dropped; others, also those
+    that never had a word, stay. Texts of other documents are unchanged.
+    """
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without_spans(t.as_buffer().to_pybytes(), [(s["start"], s["end"]) for s in own.as_py()]).decode()
+                         for t, own in zip(texts, spans)], pa.string())
+
+    into = unused_name(docs, "overlap")
+    found = benchmark_overlap(docs, items, text, into)
+    spans = F.col(into)["spans"]
+    hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    left = found.where((hit == 0) | (hit < F.col(into)["n_words"]))
+    return left.withColumn(text, F.when(F.size(spans) == 0, F.col(text)).otherwise(
+        cut(F.coalesce(F.col(text), F.lit("")), spans))).select(*docs.columns)
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words that every document shares with the benchmark, and the items they come from."""
     found = benchmark_overlap(table(spark, folder, "documents").select("doc_id", "text"),

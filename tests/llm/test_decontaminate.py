@@ -63,6 +63,16 @@ def test_overlap_equals_plain_search(spark, monkeypatch):
     assert decontaminate.benchmark_overlap(docs.limit(0), bench).count() == 0
 
 
+def test_passages_are_cut_out_of_texts(spark):
+    shared = "Alpha beta, gamma delta; epsilon zeta eta theta iota kappa"
+    texts = {f"Été before. {shared}! After, as it was.": "Été before. ! After, as it was.", shared.upper(): None,
+             f"{shared} {shared}\nend": "\nend", "clean  text, unchanged ": "clean  text, unchanged ", "": "", "...": "..."}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "overlap long, text string")
+    bench = spark.createDataFrame([("b", shared)], "item_id string, text string")
+    got = {r.overlap: r.text for r in decontaminate.without_passages(docs, bench).collect()}
+    assert got == {i: t for i, t in enumerate([*texts.values(), None]) if t is not None or i == len(texts)}
+
+
 def test_index_finds_and_locates_every_occurrence():
     rng = np.random.default_rng(3)
     text = np.append(rng.choice([0, 1, 2, 3, 9], 3000, p=[0.05, 0.3, 0.3, 0.3, 0.05]), 0)
