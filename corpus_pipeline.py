@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywind.llm.bpe import encode_documents, rank_file
 from tallywind.llm.common import stored, table
-from tallywind.llm.decontaminate import without_contaminated
+from tallywind.llm.decontaminate import without_passages
 from tallywind.llm.quality import accepted
 from tallywind.llm.simhash import without_near_duplicates
 
@@ -26,8 +26,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
-    return without_contaminated(docs, table(spark, sf_dir, "benchmark"))
+    """Documents without the passages that they share with the benchmark."""
+    return without_passages(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
