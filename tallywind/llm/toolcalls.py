@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -14,11 +16,17 @@ from tallywind.llm.common import stored
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+def is_of(value: object, kind: str) -> bool:
+    """Whether a JSON value has the named type; true and false are no numbers."""
+    return isinstance(value, KINDS.get(kind, ())) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def problem(value: object, schema: Mapping, at: str = "arguments") -> str | None:
     """The first fault of a JSON value against type, enum, required, properties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_of(value, kind) for kind in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is none of the allowed values"
     if isinstance(value, dict):
@@ -37,8 +45,21 @@ def problem(value: object, schema: Mapping, at: str = "arguments") -> str | None
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no spaces and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces and characters as they are; halves of surrogate pairs are escaped."""
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def escaped(text: str) -> str:
+    """``text`` with escapes for code points that UTF-8 cannot hold."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def parsed(text: str) -> object:
+    """A JSON value; NaN and infinities, which JSON lacks, raise ValueError."""
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
 
 
 def exchange(role: str, text: str | None, linked: bool, result: str | None, schemas: Mapping[str, Mapping]) -> tuple[str, str | None]:
@@ -47,7 +68,7 @@ def exchange(role: str, text: str | None, linked: bool, result: str | None, sche
     if role not in ("call", "tool"):
         return plain, None
     try:
-        body = json.loads(text or "")
+        body = parsed(text or "")
     except (ValueError, RecursionError):
         return plain, "not JSON"
     if not isinstance(body, dict):
@@ -58,7 +79,7 @@ def exchange(role: str, text: str | None, linked: bool, result: str | None, sche
         return plain, None
     name, arguments = body.get("name"), body.get("arguments")
     fault = problem(arguments, schemas[name]) if isinstance(name, str) and name in schemas else "unknown tool"
-    return canonical({"id": body.get("id"), "name": name, "arguments": arguments, "result": result}), fault
+    return canonical({"id": body.get("id"), "name": name, "arguments": arguments, "result": result}), fault and escaped(fault)
 
 
 def serialised(role: Column, text: Column, linked: Column, result: Column, schemas: Mapping[str, Mapping]) -> Column:
@@ -71,6 +92,8 @@ def serialised(role: Column, text: Column, linked: Column, result: Column, schem
     return lines(role, text, linked, result)
 
 
+#: Needs of a conversation that one task orders in memory.
+TOGETHER = 200_000
 #: A call: its conversation, its id and which use of the id it is.
 CALL = ["conv_id", "call_id", "use"]
 
@@ -92,21 +115,50 @@ def needed_calls(calls: DataFrame) -> DataFrame:
             F.array_distinct(F.array(F.lit(1).cast("long"), F.greatest("earlier", F.lit(1))))).alias("needed_use"))
 
 
+def needs_in_order(needs: pa.Table) -> pa.Table:
+    """The ``levels`` of the calls of one conversation that need others."""
+    waiting, users = Counter(), defaultdict(list)
+    for call_id, use, needed, needed_use in zip(*(needs.column(c).to_pylist() for c in (*CALL[1:], "needed", "needed_use"))):
+        waiting[call_id, use] += 1
+        users[needed, needed_use].append((call_id, use))
+    ready, level = [call for call in users if call not in waiting], dict.fromkeys(waiting, 0)
+    placed = []
+    while ready:
+        call = ready.pop()
+        for user in users[call]:
+            level[user] = max(level[user], level.get(call, 0) + 1)
+            waiting[user] -= 1
+            if not waiting[user]:
+                ready.append(user)
+                placed.append(user)
+    return pa.table({"conv_id": needs.column("conv_id").combine_chunks()[:1].take(pa.array([0] * len(placed), pa.int64())),
+                     "call_id": pa.array([c for c, _ in placed], pa.string()), "use": pa.array([u for _, u in placed], pa.int64()),
+                     "level": pa.array([level[c] for c in placed], pa.int32())})
+
+
 def levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """``CALL`` and ``level``: 0 for calls that need no other, else one more than the highest needed.
 
-    Calls that wait for each other in a circle, or for such calls, have no level. There is a pass for each level.
+    Calls that wait for each other in a circle, or for such calls, have no level. A conversation with up to
+    ``TOGETHER`` needs is ordered in one go; a larger one takes a pass over all of its needs for each level.
     """
-    placed = stored(calls.join(needs, CALL, "left_anti").withColumn("level", F.lit(0)), "call-levels")
+    free = calls.join(needs, CALL, "left_anti").withColumn("level", F.lit(0))
+    large = stored(needs.groupBy("conv_id").count().where(F.col("count") > TOGETHER).select("conv_id"), "call-conversations")
+    shape = free.select(*CALL, "level").schema
+    together = needs.join(large, "conv_id", "left_anti").groupBy("conv_id").applyInArrow(needs_in_order, shape)
+    needs = needs.join(large, "conv_id")
+    if large.isEmpty():
+        return free.union(together)
+    placed = stored(calls.join(large, "conv_id", "left_semi").join(needs, CALL, "left_anti").withColumn("level", F.lit(0)), "call-levels")
     done, level = placed, 0
-    while placed.limit(1).count():
+    while not placed.isEmpty():
         level += 1
         open_ = needs.join(done.select("conv_id", F.col("call_id").alias("needed"), F.col("use").alias("needed_use")),
                            ["conv_id", "needed", "needed_use"], "left_anti")
         ready = needs.select(*CALL).distinct().join(open_, CALL, "left_anti")
         placed = stored(ready.join(done, CALL, "left_anti").withColumn("level", F.lit(level)), "call-levels")
         done = done.union(placed)
-    return done
+    return free.union(together).union(done.where("level > 0"))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
+
+import pytest
 
 from tallywind.llm import toolcalls
 
@@ -58,3 +61,56 @@ def test_schema_faults():
     assert toolcalls.problem({"a": 1, "b": 1}, schema) == "arguments has an unknown b"
     assert toolcalls.problem({"a": 1, "how": "odd"}, schema) == "arguments.how is none of the allowed values"
     assert toolcalls.problem([], schema) == "arguments is not of type object"
+    either = {"type": ["string", "null"]}
+    assert toolcalls.problem(None, either) is None is toolcalls.problem("a", either)
+    assert toolcalls.problem(1, either) == "arguments is not of type string or null"
+
+
+def test_cut_emoji_and_numbers_that_json_lacks(spark):
+    rows = [(1, 0, "call", '{"id": "a", "name": "add", "arguments": {"a": 1, "how": "\\ud83d"}}'),
+            (1, 1, "call", '{"id": "b", "name": "add", "arguments": {"a": 1, "\\ude00": 2}}'),
+            (1, 2, "call", '{"id": "c", "name": "add", "arguments": {"a": NaN}}'),
+            (1, 3, "call", '{"id": "d", "name": "add", "arguments": {"a": 1, "parts": [-Infinity]}}')]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.turn: r for r in toolcalls.link_tool_calls(messages, SCHEMAS).collect()}
+    assert [got[t].problem for t in range(4)] == [
+        "arguments.how is none of the allowed values", "arguments has an unknown \\ude00", "not JSON", "not JSON"]
+    assert json.loads(got[0].json)["arguments"]["how"] == "\ud83d"
+
+
+def plain_levels(calls, after):
+    """Levels by trying all calls again until none can be placed any more."""
+    level, placed = {}, True
+    while placed:
+        placed = {c: max((level[n] + 1 for n in after[c] if n in calls), default=0) for c in calls
+                  if c not in level and all(n in level for n in after[c] if n in calls)}
+        level.update(placed)
+    return level
+
+
+@pytest.mark.parametrize("together", [0, toolcalls.TOGETHER])
+def test_order_equals_plain_order(spark, monkeypatch, together):
+    """Made-up conversations whose calls need earlier, later, unknown and each other's calls."""
+    monkeypatch.setattr(toolcalls, "TOGETHER", together)
+    rng = random.Random(3)
+    rows, wanted = [], {}
+    for conv in range(12):
+        calls = [f"c{i}" for i in range(rng.randrange(1, 9))]
+        after = {c: [f"c{rng.randrange(i + 1 + (rng.random() < 0.1))}" for _ in range(rng.randrange(3)) if i] + ["gone"] * (i % 2)
+                 for i, c in enumerate(calls)}
+        after = {c: [n for n in own if n != c or conv == 5] for c, own in after.items()}
+        rows += [(conv, i, "call", call("add", {"a": 1}, c, after[c])) for i, c in enumerate(calls)]
+        level = plain_levels(calls, after)
+        wanted.update({(conv, c): level.get(c) for c in calls})
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {(r.conv_id, r.call_id): r.level for r in toolcalls.link_tool_calls(messages, SCHEMAS).collect()} == wanted
+    assert max(filter(None, wanted.values())) > 2
+
+
+def test_long_chain_needs_no_pass_for_each_level(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(toolcalls, "stored", lambda df, label, keep=toolcalls.stored: passes.append(label) or keep(df, label))
+    rows = [("chat", i, "call", call("add", {"a": i}, f"c{i}", [f"c{i - 1}"])) for i in range(1000)]
+    messages = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")
+    assert all(r.level == r.turn for r in toolcalls.link_tool_calls(messages, SCHEMAS).collect())
+    assert len(passes) < 6
