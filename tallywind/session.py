@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
 All jobs compute in UTC: window bounds, hour buckets and rendered timestamps are
-defined on the UTC clock, so every entry point calls :func:`ensure_utc` first.
+defined on the UTC clock, so every reader of tables and topics calls :func:`ensure_utc` first.
 
 Intermediate tables, job outputs and streaming checkpoints go under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``). A folder is only created here for
@@ -46,9 +46,11 @@ def build_session(app_name: str = "tallywind", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC; windows and formats are UTC by definition."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session clock to UTC, since windows and formats are UTC by definition, and let JSON
+    objects repeat a key, as the last value counts; jobs that forbid repeats look for them."""
+    for name, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(name) != value:
+            spark.conf.set(name, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
