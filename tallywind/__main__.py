@@ -18,7 +18,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tallywind.plans import feed, language, titles, votes, wordcount
+from tallywind.plans import archive, feed, language, mentions, titles, votes, wordcount
 from tallywind.session import build_session
 from tallywind.streaming import jobs as stream_jobs
 from tallywind.streaming import trending
@@ -26,7 +26,7 @@ from tallywind.streaming import trending
 SUFFIX = "_from_tables"
 # Readers that share the suffix but only load a table.
 READERS = {"lines", "titles", "votes", "feed", "responses"}
-MODULES = (wordcount, titles, votes, feed, language, stream_jobs, trending)
+MODULES = (wordcount, titles, votes, feed, language, mentions, archive, stream_jobs, trending)
 STREAMS = (stream_jobs.windowed_wordcount_to_table, stream_jobs.windowed_wordcount_to_files,
            stream_jobs.emit_on_window_close, trending.title_words_trending, stream_jobs.vote_tally_per_window,
            stream_jobs.records_to_window_files, stream_jobs.records_to_sharded_files, stream_jobs.records_to_table,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallywind.functions import text as txt
 from tallywind.operators.windows import count_per_key, top_k
-from tallywind.session import work_path
+from tallywind.session import checkpoint_root, work_path
 from tallywind.sinks import files as file_sink
 from tallywind.sinks import tables as table_sink
 from tallywind.sources.tables import read_table, table_path
@@ -29,6 +29,9 @@ TEXT_LINES = "text_lines"
 
 # HLL sketch size for distinct-word estimates: 2**16 buckets, about 0.4 % standard error.
 DISTINCT_LG_K = 16
+# A frequent-items sketch that tracks m tokens is off by less than 3.5 / m of all tokens; Spark's tracks a million at most.
+SKETCH_ERROR = 3.5
+MOST_TRACKED = 1_000_000
 
 # Reference SQL (DuckDB) over the table text_lines, used by the tests.
 WORD_FREQUENCY_LINES_SQL = r"""
@@ -263,15 +266,29 @@ def approx_distinct_words_from_tables(spark: SparkSession, tables_dir: str) -> D
     return approx_distinct_words(lines_from_tables(spark, tables_dir))
 
 
-def approx_top_words(lines: DataFrame, k: int = 100) -> DataFrame:
-    """Heavy hitters with estimated counts.
+def approx_top_words(lines: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Heavy hitters, named by a sketch and then counted.
 
-    Per-task partial counts already shrink the shuffle to each task's vocabulary, so
-    the counts here come from the same aggregation as the word count and carry no
-    estimation error; they satisfy any error bound a sketch would be held to.
+    Each task follows at most about ``tracked`` frequent tokens, and only these sketches are merged; a second pass
+    counts the tokens they name, so the vocabulary is not shuffled. A token that the sketch lost
+    occurs at most ``SKETCH_ERROR / tracked`` of all times. Where the k-th count does not exceed that, a
+    larger sketch follows, and beyond ``MOST_TRACKED`` the plain word count.
     """
-    counts = word_counts(lines)
-    ranked = top_k(counts, k, [F.col("count").desc(), F.col("word").asc()])
+    checkpoint_root(lines.sparkSession)
+    tokens = lines.select(F.explode(txt.unicode_tokens("value")).alias("word"))
+    order = [F.col("count").desc(), F.col("word").asc()]
+    while tracked <= MOST_TRACKED:
+        sketch = tokens.agg(F.call_function("approx_top_k", "word", F.lit(tracked), F.lit(tracked)).alias("top"),
+                            F.count(F.lit(1)).alias("n")).checkpoint()
+        named = sketch.select(F.explode("top.item").alias("word"))   # at most ``tracked`` rows
+        counts = tokens.join(F.broadcast(named), "word").groupBy("word").count()
+        ranked = top_k(counts, k, order).checkpoint()
+        least = ranked.agg(F.count(F.lit(1)).alias("rows"), F.min("count").alias("count")).first()
+        if least["rows"] == k and least["count"] * tracked > SKETCH_ERROR * sketch.first()["n"]:
+            break
+        tracked *= 10
+    else:
+        ranked = top_k(word_counts(lines), k, order)
     return ranked.select("rank", "word", F.col("count").cast("double").alias("est_count"))
 
 
