@@ -2,7 +2,8 @@
 
 Trust starts at hosts that the rules allow and follows links; distrust starts at hosts that the
 rules block and goes against them, to the hosts that link there. Both are personalised PageRanks,
-computed as joins and sums over host edges.
+computed as joins and sums over host edges. Each seed starts with a score of one, so a host's
+verdict depends on the seeds it is linked with, not on how many there are elsewhere.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example
 #: Hosts of absolute links in a page.
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-#: Scores are final once a step changes them by no more than this in sum.
+#: Scores are final once a step changes them by no more than this share of the seeds' sum.
 TOLERANCE = 1e-9
 
 
@@ -69,8 +70,9 @@ def spread(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) ->
     From the seeds' own part on, scores only grow, so the growth of their sum is the summed change.
     """
     kept = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
-    scores, total, change = kept, summed(kept), tolerance + 1
-    while change > tolerance:
+    scores, total = kept, summed(kept)
+    least, change = tolerance * total / (1 - DAMPING), total
+    while change > least:
         passed = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["source"])).select(
             edges["kind"], F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
         scores = stored(kept.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-scores")
@@ -95,9 +97,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     hosts = judged.where("host != ''").groupBy("host").agg(*(s.alias(kind) for kind, s in share.items()))
     chosen = hosts.select("host", F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("part"))
                                                       for kind in share))).alias("seed")).where("seed.part >= 0.5")
-    number = chosen.groupBy("seed.kind").agg(F.count(F.lit(1)).alias("number"))
-    seeds = stored(chosen.select("seed.kind", "host").join(number, "kind").select(
-        "kind", "host", (1 / F.col("number")).alias("score")), "host-seeds")
+    # every seed gives the same, so that trust and distrust compare and seeds elsewhere change nothing
+    seeds = stored(chosen.select("seed.kind", "host", F.lit(1.0).alias("score")), "host-seeds")
     scores = spread(seeds, stored(host_edges(read), "host-edges"))
     totals = scores.groupBy("host").agg(*(
         F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in share))

@@ -48,6 +48,19 @@ def test_far_trust_does_not_outweigh_near_distrust(spark):
     assert got == {h: "allow" if i < 5 else "block" for i, h in enumerate(hosts)}
 
 
+def test_unlinked_hosts_change_no_verdict(spark):
+    """Invented hosts between a trusted and a blocked one, alone and beside many others."""
+    rows = [("http://good.com/", "mid.org"), ("http://mid.org/", "bad.net"), ("http://near.org/", "bad.net"),
+            ("http://near.org/b", "bad.net"), ("http://bad.net/es/", "bad.net")]
+    verdicts = []
+    for more in ([], [f"http://h{i}.com/" for i in range(300)], [f"http://h{i}.net/fr/" for i in range(300)]):
+        links = [(u, f'<a href="http://{to}/">made up for this test</a>') for u, to in rows] + [(u, None) for u in more]
+        pages = spark.createDataFrame([(i, *r) for i, r in enumerate(links)], "page_id long, url string, html string")
+        verdicts.append({r.page_id: r.verdict for r in urlfilter.judge_urls(pages).collect() if r.page_id < len(rows)})
+    assert verdicts[0] == verdicts[1] == verdicts[2]
+    assert set(verdicts[0].values()) == {"allow", "block"}
+
+
 def test_scores_solve_the_equations(spark):
     """Invented graphs: five hosts with circles, and a chain of twelve."""
     links = {"a": {"b": 2, "c": 1}, "b": {"c": 1}, "c": {"a": 1, "d": 3}, "e": {"a": 1}}
