@@ -84,18 +84,25 @@ Use of this source code is governed by a BSD-style license that can be found in
     "CC0-1.0": "CC0 1.0 Universal\nCreative Commons Legal Code CC0 1.0 Universal",
     "proprietary": "Copyright. All rights reserved.\nAll rights reserved.",
 }
+TEMPLATES["Apache-2.0 OR MIT"] = """Licensed under either of Apache License, Version 2.0 or MIT license at your option.
+Licensed under either of Apache License, Version 2.0 or MIT license
+Dual licensed under the MIT license or the Apache License, Version 2.0"""
 TEMPLATES["BSD-3-Clause"] += ("\nNeither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                               "products derived from this software without specific prior written permission.")
 #: Counts only where no licence is named, since many licences come with it.
 RESERVED = "proprietary"
-#: Least cosine that counts as a notice.
+#: Least cosine that counts as a notice, and as the full text of a licence: other licences share much of their wording.
 LEAST = 0.7
+LEAST_FULL = 0.9
 #: Names of files that speak for their whole directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 #: A word or a number; 2.0 is the number 2, and GPLv3 a word and a number.
 WORD = re.compile(r"[^\W\d_]+|(?<![\d.])\d+(?:\.[1-9]\d*)?")
 #: A line that says its licence in a standard expression.
-SPDX = re.compile(r"(?i)SPDX-License-Identifier:[ \t]*([\w.+:() -]*[\w.+)])")
+SPDX_NAME = r"\(*[\w.+:-]*[\w+]\)*"
+SPDX = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)")
+#: Words that turn a notice into its opposite, unless the template has them too.
+DENIALS = {"not", "never", "neither", "nor", "isn"}
 COMMENT = tuple("#*/;%-!")
 
 
@@ -112,7 +119,8 @@ def terms(text: str) -> list[str]:
 class Matcher:
     """Templates, as (name, text), as unit vectors of term weights; words of no template weigh as the rarest term.
 
-    With ``strict``, a template fits only texts that hold all terms it shares with its name, such as the version.
+    With ``strict``, a template fits only texts that hold all terms it shares with its name, such as the version,
+    and that deny nothing which the template does not deny.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], lines: int, with_term: Mapping[str, int], strict: bool):
@@ -120,6 +128,7 @@ class Matcher:
         self.weight = {t: math.log((2 + lines) / (1 + with_term.get(t, 0))) for _, text in templates for t in terms(text)}
         self.names = [name for name, _ in templates]
         self.needs = [set(terms(name)).intersection(terms(text)) if strict else set() for name, text in templates]
+        self.denies = [DENIALS.intersection(terms(text)) if strict else DENIALS for _, text in templates]
         self.holding = defaultdict(list)
         for number, (_, text) in enumerate(templates):
             vector = {t: n * self.weight[t] for t, n in Counter(terms(text)).items()}
@@ -141,12 +150,12 @@ class Matcher:
         inside = sum(w * w for w in known.values())
         if inside < least * least * (inside + strange) or not inside:  # no template can reach the least cosine
             return
-        norm, scores = math.sqrt(inside + strange), defaultdict(float)
+        norm, scores, denied = math.sqrt(inside + strange), defaultdict(float), DENIALS.intersection(words)
         for t, w in known.items():
             for number, share in self.holding[t]:
                 scores[number] += w * share
         for number, score in scores.items():
-            if score >= least * norm and self.needs[number] <= known.keys():
+            if score >= least * norm and self.needs[number] <= known.keys() and denied <= self.denies[number]:
                 yield round(score / norm, 9), self.names[number]
 
 
@@ -170,7 +179,8 @@ class Scanner:
 
         def compare(words: list[str], matcher: Matcher) -> None:
             nonlocal best
-            for score, name in sorted(matcher.fitting(words, self.least), key=lambda f: f[1]):
+            least = self.least if matcher is self.notices else max(self.least, LEAST_FULL)
+            for score, name in sorted(matcher.fitting(words, least), key=lambda f: f[1]):
                 if (found := (self.rank.get(name, 2), score)) > best[:2]:
                     best = (*found, name)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from tallywind.llm import licenses
 
 
@@ -32,6 +35,10 @@ USUAL = {
     "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
     "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
     "Licensed under the Zlib License": None,
+    "This is not released under the MIT License.": None,
+    "Write SPDX-License-Identifier: GPL-2.0 in a header.": "GPL-2.0",
+    "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0.": "GPL-2.0-or-later WITH Classpath-exception-2.0",
+    "Licensed under either of Apache License, Version 2.0 or MIT license": "Apache-2.0 OR MIT",
     "The licence of the driver was renewed after the test": None,
     "Copyright (c) 2001 Ann Other\nAll rights reserved.\n\nLicensed under the BSD 3-Clause License": "BSD-3-Clause",
     """/*
@@ -65,6 +72,42 @@ def test_usual_wordings(spark):
     assert {text: got[f"{i}/file"] for i, text in enumerate(USUAL)} == USUAL
 
 
+def plain_cosine(words, template, lines, with_term, known):
+    """The cosine of two texts whose terms weigh by the lines that hold them; unknown terms weigh most."""
+    def vector(text):
+        return {t: n * math.log((2 + lines) / (1 + with_term[t] if t in known else 1)) for t, n in Counter(text).items()}
+
+    a, b = vector(words), vector(template)
+    return sum(w * b.get(t, 0) for t, w in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+
+def test_scores_are_plain_cosines(spark):
+    """Invented lines against two templates."""
+    templates = {"MIT": "Released under the MIT License", "Zlib": "This code uses the Zlib License terms"}
+    texts = ["released under the mit license", "Code released under the MIT License today", "this uses the zlib license terms",
+             "under the the the code", "nothing"]
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")
+    known = {t for text in [*templates.values(), *licenses.license_texts().values()] for t in licenses.terms(text)}
+    with_term = Counter(t for text in texts for t in set(licenses.terms(text)))
+    for row in licenses.scan_licenses(files, templates, least=0.3).collect():
+        words = licenses.terms(texts[int(row.path)])
+        scores = {name: plain_cosine(words, licenses.terms(text), len(texts), with_term, known)
+                  for name, text in templates.items() if name.lower() in words}
+        assert row.own == max(scores, key=scores.get, default=None)
+        assert abs(row.score - max(scores.values(), default=0)) < 1e-6
+
+
+def test_unknown_licences_get_no_name_of_another():
+    """Half of a licence's sentences among invented ones is not that licence."""
+    full = licenses.license_texts()
+    scanner = licenses.Scanner(*(licenses.Matcher(list(t.items()), 1, {}, strict) for t, strict in (({}, True), (full, False))), 0.7)
+    for name in ("BSD-3-Clause", "GPL-3.0"):
+        words = full[name].split()
+        assert scanner.best(" ".join(words), True)[1] == name
+        mixed = [w if i // 40 % 2 else f"other{i % 97}" for i, w in enumerate(words)]
+        assert scanner.best(" ".join(mixed), True)[1] is None
+
+
 def test_whole_licence_files(spark):
     """Full texts name their licence with and without their first lines, and their directory inherits it."""
     full = licenses.license_texts()
