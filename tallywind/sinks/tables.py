@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Declared schemas of the tables the jobs load.
 WORDCOUNT_TABLE_DDL = "date TIMESTAMP_NTZ, word_name STRING, count BIGINT"
-WINDOW_WORDCOUNT_TABLE_DDL = ("word STRING, count BIGINT, window_start TIMESTAMP, "
-                              "window_end TIMESTAMP")
 VOTE_TABLE_DDL = ("Date TIMESTAMP_NTZ, Number BIGINT, Vote STRING, "
                   "DataflowTimestamp TIMESTAMP, WindowStart TIMESTAMP")
 
