@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywind.operators.arrival import first_arrivals_with_lateness
 from tallywind.functions import timefmt
+from tallywind.sinks.files import local_folder, write_partition_files
 from tallywind.sinks.versions import PART, VersionedTables
 from tallywind.sources.topics import VOTE_TOPIC_SCHEMA
 
@@ -199,11 +200,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
     A retried epoch rewrites the same partitions with the same rows, so emission is
     idempotent; with ``one_file_per_partition`` each partition is written by one task.
+    Single JSON files on a local or mounted disk are written by
+    :func:`tallywind.sinks.files.write_partition_files`.
     """
     cols = list(partition_cols)
     # An explicit partition count keeps adaptive execution from folding a small emission
     # of many windows into one task that would then create every file in turn.
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder = local_folder(df.sparkSession, path) if fmt == "json" and one_file_per_partition else None
+    if folder:
+        write_partition_files(df, folder, cols, writers, options)
+        return
     out = df.repartition(writers, *cols) if one_file_per_partition else df
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*cols).format(fmt))
