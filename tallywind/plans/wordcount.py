@@ -196,8 +196,14 @@ def tokenize_ascii_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- per file
 
 def word_counts_per_file(lines: DataFrame) -> DataFrame:
-    """Token occurrences per (file_path, word); paths are compared exactly as stored."""
-    toks = lines.select("file_path", F.explode(txt.unicode_tokens("value")).alias("word"))
+    """Token occurrences per (file_path, word); paths are compared exactly as stored.
+
+    A task's partial counts hold every pair of file and word that it meets, far more than there are words. The lines
+    are therefore dealt out by file first, in shares of the advisory partition size, so that neither large splits of
+    the input nor scattered files make large tasks. By a hash, as a large file can then be split.
+    """
+    shares = lines.select("file_path", "value", F.hash("file_path").alias("file")).hint("rebalance", F.col("file"))
+    toks = shares.select("file_path", F.explode(txt.unicode_tokens("value")).alias("word"))
     return count_per_key(toks, ["file_path", "word"])
 
 
