@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from math import log
 
 from tallywind.plans import wordcount
 
@@ -20,3 +21,11 @@ def test_lines_are_dealt_out_before_they_are_counted(spark):
     assert "hashpartitioning(file_path" in plan      # a file need not be counted by one task
     got = Counter({(r.file_path, r.word): r["count"] for r in counts.collect()})
     assert got["large", "the"] == 2000 and got["small7", "end"] == 1 and len(got) == 2001 + 100
+
+
+def test_distinctive_words_of_a_large_file(spark):
+    scores = wordcount.distinctive_words_per_file(_lines(spark))
+    assert "REBALANCE_PARTITIONS" in scores._jdf.queryExecution().executedPlan().toString()
+    got = {(r.file_path, r.word): (r["count"], r.files, round(r.score, 6)) for r in scores.collect()}
+    assert got["large", "the"] == (2000, 51, round(2000 * log(52 / 51), 6))
+    assert got["small7", "end"] == (1, 50, round(log(52 / 50), 6)) and len(got) == 2001 + 100
