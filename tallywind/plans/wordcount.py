@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywind.functions import text as txt
@@ -32,6 +32,8 @@ DISTINCT_LG_K = 16
 # A frequent-items sketch that tracks m tokens is off by less than 3.5 / m of all tokens; Spark's tracks a million at most.
 SKETCH_ERROR = 3.5
 MOST_TRACKED = 1_000_000
+# Bytes of text whose counts per file and word one task sorts.
+TEXT_SHARE = 16 << 20
 
 # Reference SQL (DuckDB) over the table text_lines, used by the tests.
 WORD_FREQUENCY_LINES_SQL = r"""
@@ -216,12 +218,16 @@ def distinctive_words_per_file(lines: DataFrame) -> DataFrame:
 
     The score is the count times the logarithm of all files over those with the word, so a word
     that every file has scores 0. Files without words count as files.
+
+    The counts are made once and dealt out by word, to more tasks the more text there is, so that what a task
+    sorts stays the same. A word has at most one row for each file.
     """
-    counts = word_counts_per_file(lines)
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     every = lines.select("file_path").distinct().agg(F.count(F.lit(1))).scalar()
-    return counts.join(spread, "word").select(
-        "file_path", "word", "count", "files", (F.col("count") * F.log(every / F.col("files"))).alias("score"))
+    size = lines.agg(F.sum(F.octet_length("value")).alias("bytes")).first()["bytes"] or 0
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TEXT_SHARE)
+    files = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    counts = word_counts_per_file(lines).repartition(tasks, "word").withColumn("files", files)
+    return counts.withColumn("score", F.col("count") * F.log(every / F.col("files")))
 
 
 def distinctive_words_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

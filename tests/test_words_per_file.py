@@ -29,3 +29,13 @@ def test_distinctive_words_of_a_large_file(spark):
     got = {(r.file_path, r.word): (r["count"], r.files, round(r.score, 6)) for r in scores.collect()}
     assert got["large", "the"] == (2000, 51, round(2000 * log(52 / 51), 6))
     assert got["small7", "end"] == (1, 50, round(log(52 / 50), 6)) and len(got) == 2001 + 100
+
+
+def test_more_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(wordcount, "TEXT_SHARE", 1000)
+    scores = wordcount.distinctive_words_per_file(_lines(spark))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REBALANCE_PARTITIONS") == 1   # words are counted once
+    assert scores.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = {(r.file_path, r.word): (r["count"], r.files) for r in scores.collect()}
+    assert got["large", "the"] == (2000, 51) and got["small7", "end"] == (1, 50) and len(got) == 2001 + 100
